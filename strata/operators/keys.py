@@ -16,7 +16,7 @@ count, not by the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.ordering import Order
@@ -71,8 +71,6 @@ def rank_of_values(values: DataFrame, column: str, orders: list[Order], name: st
     """
     tagged = _ordered_partitions(values, orders)
     offsets = _partition_offsets(tagged, weight)
-    from pyspark.sql import Window
-
     # Within a partition, the weight of the values before each value.
     w = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum(weight).over(w), F.lit(0))
