@@ -19,7 +19,7 @@ multiply rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -33,15 +33,22 @@ def left_lookup(
     right_key: str,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_share: int = DEFAULT_HOT_SHARE,
+    extra: Column | None = None,
 ) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` ON left_key = right_key, skew-safe.
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key [AND extra], skew-safe.
 
-    Output columns: all of ``left`` then all of ``right`` (the right key
-    included), as in a DataFrame join on an expression.
+    ``extra`` is an additional join predicate written with column names that
+    are unique across both sides (a range condition, for example).  Output
+    columns: all of ``left`` then all of ``right`` (the right key included),
+    as in a DataFrame join on an expression.
     """
-    cond = left[left_key] == right[right_key]
+
+    def on(lf: DataFrame, rt: DataFrame) -> Column:
+        c = lf[left_key] == rt[right_key]
+        return c if extra is None else c & extra
+
     if right.count() <= broadcast_rows:
-        return left.join(F.broadcast(right), cond, "left")
+        return left.join(F.broadcast(right), on(left, right), "left")
 
     total = left.count()
     threshold = max(1, total // hot_share)
@@ -55,11 +62,11 @@ def left_lookup(
         .collect()
     ]
     if not hot:
-        return left.join(right, cond, "left")
+        return left.join(right, on(left, right), "left")
     is_hot = F.col(left_key).isin(hot)
     hot_left = left.where(is_hot)
     cold_left = left.where(~is_hot | F.col(left_key).isNull())
     hot_right = right.where(F.col(right_key).isin(hot))
-    hot_part = hot_left.join(F.broadcast(hot_right), hot_left[left_key] == hot_right[right_key], "left")
-    cold_part = cold_left.join(right, cold_left[left_key] == right[right_key], "left")
+    hot_part = hot_left.join(F.broadcast(hot_right), on(hot_left, hot_right), "left")
+    cold_part = cold_left.join(right, on(cold_left, right), "left")
     return cold_part.unionByName(hot_part)
