@@ -570,3 +570,11 @@ def _suite_sql(checks: list[tuple[str, str]]) -> str:
 
 SILVER_QUALITY_SUITE_SQL = _suite_sql(SILVER_CHECKS)
 GOLD_QUALITY_SUITE_SQL = _suite_sql(GOLD_CHECKS)
+
+
+# The refresh returns the union of both suites with the layer of each check.
+REFRESH_WAREHOUSE_SQL = f"""
+SELECT check_id, 'silver' AS layer, violations FROM ({SILVER_QUALITY_SUITE_SQL})
+UNION ALL
+SELECT check_id, 'gold' AS layer, violations FROM ({GOLD_QUALITY_SUITE_SQL})
+"""

@@ -117,8 +117,8 @@ def cleanse_products(raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     return _stamp(typed.withColumn("prd_end_dt", end).select(*PRODUCT_COLUMNS), as_of)
 
 
-def typed_sales(raw: DataFrame) -> DataFrame:
-    """Order lines with parsed dates and numbers, before any repair."""
+def typed_sales(raw: DataFrame, keep: list[str] = ()) -> DataFrame:
+    """Order lines with parsed dates and numbers, before any repair (plus ``keep`` columns)."""
     return raw.select(
         "sls_ord_num",
         "sls_prd_key",
@@ -129,6 +129,7 @@ def typed_sales(raw: DataFrame) -> DataFrame:
         int_text("sls_sales").alias("sls_sales"),
         int_text("sls_quantity").alias("sls_quantity"),
         int_text("sls_price").alias("sls_price"),
+        *keep,
     )
 
 
@@ -138,12 +139,13 @@ def repair_sales(typed: DataFrame) -> DataFrame:
     return fixed.withColumn("sls_price", derived_price("sls_sales", "sls_quantity", "sls_price"))
 
 
-def cleanse_sales(raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def cleanse_sales(raw: DataFrame, as_of: date = DEFAULT_AS_OF, keep: list[str] = ()) -> DataFrame:
     """Order lines with compact dates parsed, numbers typed, amounts and prices repaired.
 
-    One row per input row; a pure projection, so no shuffle.
+    One row per input row; a pure projection, so no shuffle.  ``keep`` names
+    raw columns to carry along after the silver columns.
     """
-    return _stamp(repair_sales(typed_sales(raw)).select(*SALES_COLUMNS), as_of)
+    return _stamp(repair_sales(typed_sales(raw, keep)).select(*SALES_COLUMNS, *keep), as_of)
 
 
 def cleanse_demographics(raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
