@@ -16,6 +16,7 @@ from strata.operators.lookup import left_lookup
 from strata.operators.ordering import asc
 from strata.operators.validity import next_start_minus_one, previous_value
 from strata.plans import silver
+from strata.sources import catalog, store
 from strata.sources.extracts import read_extract
 
 # --------------------------------------------------------------------------- products
@@ -169,3 +170,23 @@ SELECT cst_id, cst_key, cst_firstname, cst_lastname, cst_marital_status, cst_gnd
        lead(cst_create_date) OVER (PARTITION BY cst_id ORDER BY cst_create_date) IS NULL AS is_current
 FROM one WHERE rn = 1
 """
+
+
+def upsert_customer_table(
+    spark: SparkSession, database: str, table: str, changes_raw: DataFrame, db_root: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Merge raw customer changes into the registered table ``database.table``.
+
+    Matched ids are updated and new ids inserted; the result is written as a
+    new committed version (keyed by the current version and the change
+    files, so applying the same changes twice is recognised) and the table is
+    re-pointed to it.  Returns the merged table.
+    """
+    current = spark.table(f"{database}.{table}")
+    load_id = store.load_id_for("upsert", as_of, inputs=[current, changes_raw])
+    done = store.committed_tables(spark, db_root, load_id).get(table)
+    if done is None:
+        merged = merge_customer_changes(current, changes_raw, as_of)
+        done = store.write_committed(merged, db_root, table, load_id)
+    catalog.point_table(spark, database, table, done.location)
+    return spark.table(f"{database}.{table}")
