@@ -233,7 +233,10 @@ def write_sales_by_month(
     root = db_root(warehouse, SILVER)
     load_id = store.load_id_for("by_month", inputs=[sales])
     done = store.committed_tables(spark, root, load_id).get(table)
-    done = done or store.write_committed(with_order_month(sales), root, table, load_id, partition_by=["order_month"])
+    by_month = with_order_month(sales)
+    # A few writers per month (salted: recent months are the largest), not one file per task and month.
+    clustered = by_month.repartition("order_month", F.pmod(F.xxhash64(*sales.columns), F.lit(4)))
+    done = done or store.write_committed(clustered, root, table, load_id, partition_by=["order_month"])
     catalog.point_table(spark, SILVER, table, done.location, partitioned=True)
     return spark.table(f"{SILVER}.{table}").groupBy("order_month").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -279,8 +282,10 @@ def append_sales_deliveries(
         batch = pending[start : start + files_per_batch]
         lines = raw_sales.where(F.col("dwh_source_file").isin([r.dwh_source_file for r in batch]))
         cleansed = silver.cleanse_sales(lines, as_of, keep=["dwh_source_file"])
+        # One writer per delivery: each delivery becomes one file in its partition.
         (
-            cleansed.write.mode("overwrite")
+            cleansed.repartition("dwh_source_file")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("dwh_source_file")
             .parquet(root)

@@ -36,11 +36,25 @@ def extract_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}" if fmt == "parquet" else f"{root.rstrip('/')}/{name}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores.
+
+    A file written as one row group is read by one task, which would then do
+    every row's parsing alone.  Such a scan is round-robin repartitioned to
+    the default parallelism; a scan that already has enough splits (any
+    large input) is left untouched, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_extract(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw extract from ``root``."""
     if fmt == "csv":
-        return spark.read.csv(extract_path(root, name, fmt), header=True)
-    return spark.read.format(fmt).load(extract_path(root, name, fmt))
+        return spread(spark.read.csv(extract_path(root, name, fmt), header=True))
+    return spread(spark.read.format(fmt).load(extract_path(root, name, fmt)))
 
 
 def read_extracts(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:

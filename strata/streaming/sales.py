@@ -35,6 +35,8 @@ from strata.plans.silver import SALES_COLUMNS, _sql_compact_date, _sql_int, clea
 
 RAW_SALES_SCHEMA = ", ".join(f"{c} string" for c in SALES_COLUMNS) + ", dwh_source_file string, dwh_received_ts timestamp_ntz"
 INGESTED_COLUMNS = SALES_COLUMNS + ["first_received_ts"]
+# Files written per order month and micro-batch.
+WRITERS_PER_MONTH = 4
 
 
 def line_key(columns: list[str]) -> F.Column:
@@ -80,7 +82,11 @@ def start_sales_ingest(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         fresh = new_lines(batch, _read_or_none(spark, sink_dir), as_of)
-        fresh.write.mode("append").partitionBy("order_month").parquet(sink_dir)
+        # Cluster by month (salted, since the latest month holds most of a
+        # batch) so each batch adds a few files per month, not one per task.
+        salt = F.pmod(F.xxhash64("line_key"), F.lit(WRITERS_PER_MONTH))
+        clustered = fresh.repartition("order_month", salt)
+        clustered.write.mode("append").partitionBy("order_month").parquet(sink_dir)
 
     writer = source.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -120,7 +126,8 @@ def start_daily_totals(spark: SparkSession, sink_dir: str, totals_dir: str, chec
         touched = spark.read.parquet(sink_dir).join(F.broadcast(months), "order_month", "left_semi")
         totals = daily_totals_of(touched).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
         (
-            totals.write.mode("overwrite")
+            totals.repartition("order_month")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("order_month")
             .parquet(totals_dir)
