@@ -25,7 +25,7 @@ from strata.session import checkpoint_dir
 _POSITION_BITS = 33
 
 
-def _ordered_partitions(df: DataFrame, orders: list[Order]) -> DataFrame:
+def ordered_partitions(df: DataFrame, orders: list[Order]) -> DataFrame:
     """Range-partitioned, sorted and checkpointed copy of ``df`` with ``_pid`` and ``_pos``."""
     checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*[o.spark() for o in orders]).checkpoint(eager=True)
@@ -56,7 +56,7 @@ def with_dense_key(df: DataFrame, key: str, orders: list[Order]) -> DataFrame:
     distinct rows is deterministic; rows equal in every ordered column are
     interchangeable.
     """
-    tagged = _ordered_partitions(df, orders)
+    tagged = ordered_partitions(df, orders)
     offsets = _partition_offsets(tagged)
     numbered = tagged.join(F.broadcast(offsets), "_pid").withColumn(key, F.col("_offset") + F.col("_pos") + 1)
     return numbered.select(key, *df.columns)
@@ -69,7 +69,7 @@ def rank_of_values(values: DataFrame, column: str, orders: list[Order], name: st
     (the number of rows carrying it), so ties share the lowest rank.  Runs on
     the distinct values only, range-partitioned like ``with_dense_key``.
     """
-    tagged = _ordered_partitions(values, orders)
+    tagged = ordered_partitions(values, orders)
     offsets = _partition_offsets(tagged, weight)
     # Within a partition, the weight of the values before each value.
     w = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)

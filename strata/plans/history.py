@@ -14,7 +14,7 @@ from strata import DEFAULT_AS_OF
 from strata.operators.latest import first_per_key
 from strata.operators.lookup import left_lookup
 from strata.operators.ordering import asc
-from strata.operators.validity import next_start_minus_one, previous_value
+from strata.operators.validity import with_previous, with_validity_end
 from strata.plans import silver
 from strata.sources import catalog, store
 from strata.sources.extracts import read_extract
@@ -29,17 +29,12 @@ def product_cost_history_of(raw_products: DataFrame) -> DataFrame:
     orders them, so the previous version is the one whose end date this
     version's start date sets.
     """
-    typed = silver.typed_products(raw_products)
     order = silver.PRODUCT_VERSION_ORDER
-    prev = previous_value("prd_cost", ["prd_key"], order)
+    typed = with_validity_end(silver.typed_products(raw_products), ["prd_key"], "prd_start_dt", "prd_end_dt", order)
+    typed = with_previous(typed, ["prd_key"], order, "prd_cost", "prev_cost")
     return typed.select(
-        "prd_key",
-        "prd_id",
-        "prd_start_dt",
-        next_start_minus_one("prd_start_dt", ["prd_key"], order).alias("prd_end_dt"),
-        "prd_cost",
-        prev.alias("prev_cost"),
-        (F.col("prd_cost") - prev).alias("cost_change"),
+        "prd_key", "prd_id", "prd_start_dt", "prd_end_dt", "prd_cost", "prev_cost",
+        (F.col("prd_cost") - F.col("prev_cost")).alias("cost_change"),
     )
 
 
@@ -88,11 +83,11 @@ def customer_history_scd2_of(raw_customers: DataFrame) -> DataFrame:
     )
     tie_order = [asc(c) for c in SCD2_COLUMNS[1:]]
     versions = first_per_key(typed, ["cst_id", "cst_create_date"], tie_order)
-    valid_to = next_start_minus_one("cst_create_date", ["cst_id"], [asc("cst_create_date")])
-    return versions.select(
+    dated = with_validity_end(versions, ["cst_id"], "cst_create_date", "valid_to", [asc("cst_create_date")])
+    return dated.select(
         *SCD2_COLUMNS,
         F.col("cst_create_date").alias("valid_from"),
-        valid_to.alias("valid_to"),
+        "valid_to",
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 

@@ -2,9 +2,9 @@
 
 Each ``cleanse_*`` function is a pure DataFrame -> DataFrame transformation
 and each same-named job (``silver_*``) reads its extract from a root folder.
-Only the customer job shuffles (to keep the latest version per id) and only
-the product job uses a window (to close validity intervals); the other four
-are single projections that run in the scan's stage.
+Only the customer job (latest version per id) and the product job (validity
+intervals over range partitions) shuffle; the other four are single
+projections that run in the scan's stage.
 
 Every table gets ``dwh_create_date`` = the load date ``as_of``.
 """
@@ -33,7 +33,7 @@ from strata.functions.text import (
 )
 from strata.operators.latest import first_per_key
 from strata.operators.ordering import asc, desc
-from strata.operators.validity import next_start_minus_one
+from strata.operators.validity import with_validity_end
 from strata.sources.extracts import read_extract
 
 CUSTOMER_COLUMNS = [
@@ -112,9 +112,8 @@ def typed_products(raw: DataFrame) -> DataFrame:
 
 def cleanse_products(raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Every product version, its end date recomputed from the next version's start."""
-    typed = typed_products(raw)
-    end = next_start_minus_one("prd_start_dt", ["prd_key"], PRODUCT_VERSION_ORDER)
-    return _stamp(typed.withColumn("prd_end_dt", end).select(*PRODUCT_COLUMNS), as_of)
+    ended = with_validity_end(typed_products(raw), ["prd_key"], "prd_start_dt", "prd_end_dt", PRODUCT_VERSION_ORDER)
+    return _stamp(ended.select(*PRODUCT_COLUMNS), as_of)
 
 
 def typed_sales(raw: DataFrame, keep: list[str] = ()) -> DataFrame:

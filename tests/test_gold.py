@@ -65,3 +65,23 @@ def test_left_lookup_hot_key_split_equals_plain_join(spark):
     want = sorted(map(tuple, plain.collect()), key=repr)
     assert sorted(map(tuple, split.collect()), key=repr) == want
     assert sorted(map(tuple, broadcast.collect()), key=repr) == want
+
+
+def test_neighbour_over_partitions_matches_window(spark):
+    """Range-partitioned lead/lag equals a plain window, with a key spanning many partitions."""
+    from pyspark.sql import Window
+
+    from strata.operators.validity import with_neighbour
+
+    df = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.when(F.col("id") < 2000, F.lit(1)).otherwise(F.col("id") % 7)).alias("k"),
+        (F.col("id") * 7919 % 1000).alias("o"),
+        F.col("id").alias("v"),
+    ).repartition(13)
+    order = [asc("o"), asc("v")]
+    w = Window.partitionBy("k").orderBy("o", "v")
+    want = sorted(map(tuple, df.select("k", "o", "v", F.lead("v").over(w).alias("n"), F.lag("v").over(w).alias("p")).collect()), key=repr)
+    nxt = with_neighbour(df, ["k"], order, "v", "n")
+    both = with_neighbour(nxt, ["k"], order, "v", "p", following=False)
+    got = sorted(map(tuple, both.select("k", "o", "v", "n", "p").collect()), key=repr)
+    assert got == want
