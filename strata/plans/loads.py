@@ -303,20 +303,20 @@ def reconcile_counts(raw: dict[str, DataFrame], as_of: date = DEFAULT_AS_OF) ->
     """Rows per entity in raw, silver and gold, so dropped or multiplied rows show up."""
     s = {name: silver.cleanse(name, df, as_of) for name, df in raw.items()}
     star = gold.build_star(s)
-    pairs = [
+    layers = [
         ("customers", raw["crm_cust_info"], s["crm_cust_info"], star.dim_customers),
         ("products", raw["crm_prd_info"], s["crm_prd_info"], star.dim_products),
         ("sales", raw["crm_sales_details"], s["crm_sales_details"], star.fact_sales),
     ]
-    return union_all(
+    counts = union_all(
         [
-            r.agg(F.count(F.lit(1)).alias("raw_rows"))
-            .crossJoin(si.agg(F.count(F.lit(1)).alias("silver_rows")))
-            .crossJoin(g.agg(F.count(F.lit(1)).alias("gold_rows")))
-            .select(F.lit(entity).alias("entity"), "raw_rows", "silver_rows", "gold_rows")
-            for entity, r, si, g in pairs
+            df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(entity).alias("entity"), F.lit(layer).alias("layer"), "n")
+            for entity, *frames in layers
+            for layer, df in zip(("raw_rows", "silver_rows", "gold_rows"), frames)
         ]
     )
+    wide = counts.groupBy("entity").pivot("layer", ["raw_rows", "silver_rows", "gold_rows"]).agg(F.first("n"))
+    return wide.select("entity", *[F.col(c).cast("bigint") for c in ("raw_rows", "silver_rows", "gold_rows")])
 
 
 # --------------------------------------------------------------------------- jobs over a folder of tables
