@@ -10,6 +10,7 @@ under the id are kept, the rest are rewritten in full.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 
@@ -94,10 +95,20 @@ def load_silver_tables(
     load_id = load_id or silver_load_id(raw, as_of)
     root = db_root(warehouse, SILVER)
     done = store.committed_tables(spark, root, load_id)
-    for name in tables or silver.SILVER_TABLES:
-        if name not in done:
-            typed = conform(silver.cleanse(name, raw[name], as_of), SILVER_SCHEMAS[name])
-            done[name] = store.write_committed(typed, root, name, load_id)
+    wanted = tables or silver.SILVER_TABLES
+    pending = [n for n in wanted if n not in done]
+
+    def write(name: str) -> store.Committed:
+        typed = conform(silver.cleanse(name, raw[name], as_of), SILVER_SCHEMAS[name])
+        return store.write_attempt(typed, root, name, load_id)
+
+    # The six tables are independent: their jobs run concurrently, each into
+    # its own directory; commits are then logged one at a time.
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        written = dict(zip(pending, pool.map(write, pending)))
+    for name in pending:
+        done[name] = store.log_commit(spark, root, load_id, name, written[name])
+    for name in wanted:
         catalog.point_table(spark, SILVER, name, done[name].location)
     names = [n for n in silver.SILVER_TABLES if n in done and (tables is None or n in tables)]
     return _counts(spark, [(n, done[n].rows) for n in names], "table_name", "rows")
@@ -125,14 +136,18 @@ def load_gold_tables(spark: SparkSession, warehouse: str, load_id: str | None =
     load_id = load_id or store.load_id_for("gold", inputs=list(s.values()))
     root = db_root(warehouse, GOLD)
     done = store.committed_tables(spark, root, load_id)
-    if "dim_customers" not in done:
-        dim_c = gold.build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
-        done["dim_customers"] = store.write_committed(dim_c, root, "dim_customers", load_id)
-    catalog.point_table(spark, GOLD, "dim_customers", done["dim_customers"].location)
-    if "dim_products" not in done:
-        dim_p = gold.build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-        done["dim_products"] = store.write_committed(dim_p, root, "dim_products", load_id)
-    catalog.point_table(spark, GOLD, "dim_products", done["dim_products"].location)
+    builders = {
+        "dim_customers": lambda: gold.build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+        "dim_products": lambda: gold.build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+    }
+    pending = [n for n in builders if n not in done]
+    # The two dimensions are independent and are built and written concurrently.
+    with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
+        written = dict(zip(pending, pool.map(lambda n: store.write_attempt(builders[n](), root, n, load_id), pending)))
+    for name in builders:
+        if name in written:
+            done[name] = store.log_commit(spark, root, load_id, name, written[name])
+        catalog.point_table(spark, GOLD, name, done[name].location)
     if "fact_sales" not in done:
         fact = gold.build_fact_sales(
             s["crm_sales_details"], spark.table(f"{GOLD}.dim_products"), spark.table(f"{GOLD}.dim_customers")

@@ -69,17 +69,31 @@ def committed_tables(spark: SparkSession, db_root: str, load_id: str) -> dict[st
     return {r.table_name: Committed(r.location, r.rows) for r in rows}
 
 
-def write_committed(
+def write_attempt(
     df: DataFrame, db_root: str, table: str, load_id: str, partition_by: list[str] | None = None
 ) -> Committed:
-    """Write ``df`` as a new attempt directory of ``table`` and log it as committed."""
-    spark = df.sparkSession
+    """Write ``df`` into a new attempt directory of ``table``; not yet visible to readers."""
     location = f"{db_root.rstrip('/')}/{table}/load={load_id}/attempt={uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    rows = spark.read.parquet(location).count()
-    entry = spark.createDataFrame([(load_id, table, location, rows, datetime.now())], LOG_SCHEMA)
+    return Committed(location, df.sparkSession.read.parquet(location).count())
+
+
+def log_commit(spark: SparkSession, db_root: str, load_id: str, table: str, done: Committed) -> Committed:
+    """Record a written attempt as the committed data of ``table`` under ``load_id``.
+
+    Appends to one log must not run concurrently (their job commits would
+    share a staging folder); call this from one thread.
+    """
+    entry = spark.createDataFrame([(load_id, table, done.location, done.rows, datetime.now())], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(log_path(db_root))
-    return Committed(location, rows)
+    return done
+
+
+def write_committed(
+    df: DataFrame, db_root: str, table: str, load_id: str, partition_by: list[str] | None = None
+) -> Committed:
+    """Write ``df`` as a new attempt directory of ``table`` and log it as committed."""
+    return log_commit(df.sparkSession, db_root, load_id, table, write_attempt(df, db_root, table, load_id, partition_by))
