@@ -353,6 +353,20 @@ def approx_monthly_active_customers_of(star: Star, rsd: float = 0.01) -> DataFra
     )
 
 
+def sales_by_month_and_category_of(star: Star) -> DataFrame:
+    """Sales, quantity and lines per order month and product category (NULL category its own group)."""
+    return (
+        _facts_with_product(star, "category")
+        .where(F.col("order_date").isNotNull())
+        .groupBy(_month("order_date").alias("month"), "category")
+        .agg(
+            F.sum("sales_amount").cast("bigint").alias("total_sales"),
+            F.sum("quantity").cast("bigint").alias("total_quantity"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+    )
+
+
 # --------------------------------------------------------------------------- silver sales analyses
 
 
@@ -479,6 +493,10 @@ def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame
     return approx_monthly_active_customers_of(star_from_raw(spark, root))
 
 
+def sales_by_month_and_category(spark: SparkSession, root: str) -> DataFrame:
+    return sales_by_month_and_category_of(star_from_raw(spark, root))
+
+
 def order_summary(spark: SparkSession, root: str) -> DataFrame:
     return order_summary_of(silver_table(spark, root, "crm_sales_details"))
 
@@ -675,3 +693,10 @@ LATE_SHIPMENTS_SQL = with_silver_sql("""
 SELECT sls_ord_num AS order_number, count(*) AS late_lines, CAST(max(sls_ship_dt - sls_due_dt) AS INTEGER) AS max_days_late
 FROM silver_crm_sales_details WHERE sls_ship_dt > sls_due_dt GROUP BY 1
 """)
+
+SALES_BY_MONTH_AND_CATEGORY_SQL = with_gold_sql("""
+SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
+       CAST(sum(f.quantity) AS BIGINT) AS total_quantity, count(*) AS lines
+FROM gold_fact_sales f LEFT JOIN gold_dim_products p ON f.product_key = p.product_key
+WHERE f.order_date IS NOT NULL GROUP BY 1, 2
+""")

@@ -30,6 +30,7 @@ JOBS = {
     "check_sales_orphans": checks.check_sales_orphans,
     "check_unmatched_categories": checks.check_unmatched_categories,
     "check_redelivered_sales": checks.check_redelivered_sales,
+    "check_fact_multiplication": checks.check_fact_multiplication,
 }
 ORDERED = {
     "check_sales_consistency": checks.check_sales_consistency,

@@ -26,6 +26,7 @@ STAR_REPORTS = {
     "customer_cohort_retention": (reports.customer_cohort_retention_of, reports.CUSTOMER_COHORT_RETENTION_SQL),
     "customer_rfm_segments": (reports.customer_rfm_segments_of, reports.CUSTOMER_RFM_SEGMENTS_SQL),
     "customer_age_gender_mix": (reports.customer_age_gender_mix_of, reports.CUSTOMER_AGE_GENDER_MIX_SQL),
+    "sales_by_month_and_category": (reports.sales_by_month_and_category_of, reports.SALES_BY_MONTH_AND_CATEGORY_SQL),
 }
 
 SALES_REPORTS = {
