@@ -1,30 +1,38 @@
 """Applying a stream of CRM customer records to the cleansed customer table.
 
-Each micro-batch is merged by ``cst_id`` into the current table with
-``merge_customer_changes``: per id the table keeps the version the silver
-customer job would pick among everything seen, so arrival order and batching
-do not matter and an old record arriving late changes nothing.  The merged
-table is written as a new committed version logged under the batch id, so a
-batch replayed after a restart is recognised and skipped, and readers only
-ever see complete versions.
+The table is partitioned into ``buckets`` by a hash of ``cst_id``.  Each
+micro-batch is merged by id with ``merge_customer_changes``: per id the table
+keeps the version the silver customer job would pick among everything seen,
+so arrival order and batching do not matter and an old record arriving late
+changes nothing.  Only the buckets holding the batch's ids are read (partition
+pruning), merged, checkpointed and written back with dynamic partition
+overwrite; every other bucket is left as it is, so a batch costs in
+proportion to the buckets it touches, not to the table.  A batch replayed
+after a restart merges to the same rows, so replays change nothing.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata import DEFAULT_AS_OF
 from strata.plans.history import merge_customer_changes
-from strata.plans.silver import CUSTOMER_COLUMNS
-from strata.sources import store
+from strata.plans.silver import CUSTOMER_COLUMNS, typed_customers
+from strata.session import checkpoint_dir
 from strata.sources.schema import SILVER_SCHEMAS
 
 RAW_CUSTOMER_SCHEMA = ", ".join(f"{c} string" for c in CUSTOMER_COLUMNS)
 TABLE = "crm_cust_info"
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(cst_id: F.Column, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(cst_id), F.lit(buckets)).cast("int")
 
 
 def read_customer_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,27 +42,61 @@ def read_customer_stream(spark: SparkSession, source_dir: str, max_files_per_tri
     return reader.parquet(source_dir)
 
 
+def _stored(spark: SparkSession, table_root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{table_root}/data")
+    except AnalysisException:
+        return None
+
+
 def current_customers(spark: SparkSession, table_root: str) -> DataFrame:
-    """The latest committed version of the customer table (empty before the first batch)."""
-    log = store.read_log(spark, table_root)
-    if log is None or log.limit(1).count() == 0:
+    """The customer table (empty before the first batch)."""
+    stored = _stored(spark, table_root)
+    if stored is None:
         return spark.createDataFrame([], SILVER_SCHEMAS[TABLE])
-    latest = log.orderBy(F.col("committed_at").desc(), F.col("load_id").desc()).first()
-    return spark.read.parquet(latest.location)
+    return stored.drop("bucket")
+
+
+def apply_changes(
+    spark: SparkSession, table_root: str, changes_raw: DataFrame, as_of: date = DEFAULT_AS_OF, buckets: int = DEFAULT_BUCKETS
+) -> None:
+    """Merge one set of raw customer records into the bucketed table."""
+    ids = typed_customers(changes_raw).where(F.col("cst_id").isNotNull())
+    touched = [r[0] for r in ids.select(bucket_of(F.col("cst_id"), buckets)).distinct().collect()]
+    if not touched:
+        return
+    stored = _stored(spark, table_root)
+    existing = (
+        stored.where(F.col("bucket").isin(touched)).drop("bucket")
+        if stored is not None
+        else spark.createDataFrame([], SILVER_SCHEMAS[TABLE])
+    )
+    merged = merge_customer_changes(existing, changes_raw, as_of).withColumn("bucket", bucket_of(F.col("cst_id"), buckets))
+    # The merge reads the buckets it replaces: materialise it before overwriting them.
+    checkpoint_dir(spark)
+    merged = merged.checkpoint(eager=True)
+    (
+        merged.repartition("bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(f"{table_root}/data")
+    )
 
 
 def start_customer_changes(
-    source: DataFrame, table_root: str, checkpoint: str, as_of: date = DEFAULT_AS_OF, available_now: bool = True
+    source: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    as_of: date = DEFAULT_AS_OF,
+    available_now: bool = True,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> StreamingQuery:
     """Start merging the raw customer stream ``source`` into the table under ``table_root``."""
     spark = source.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"batch-{batch_id:012d}"
-        if store.committed_tables(spark, table_root, load_id):
-            return
-        merged = merge_customer_changes(current_customers(spark, table_root), batch, as_of)
-        store.write_committed(merged, table_root, TABLE, load_id)
+        apply_changes(spark, table_root, batch, as_of, buckets)
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

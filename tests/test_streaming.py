@@ -80,3 +80,26 @@ def test_customer_change_stream(spark, folder):
     assert sorted(rows_of_spark(customer_stream.current_customers(spark, f"{base}/table"))) == want
     customer_stream.start_customer_changes(source, f"{base}/table", f"{base}/cp").awaitTermination()
     assert sorted(rows_of_spark(customer_stream.current_customers(spark, f"{base}/table"))) == want
+
+
+def test_customer_changes_touch_only_their_bucket(spark):
+    base = tempfile.mkdtemp(prefix="cust-buckets-")
+    cols = customer_stream.RAW_CUSTOMER_SCHEMA
+    # made-up customer records
+    first = spark.createDataFrame(
+        [(str(i), f"CU{i}", "Ann", "Lee", "S", "F", "2022-01-01") for i in range(1, 41)], cols
+    )
+    customer_stream.apply_changes(spark, base, first)
+    files_before = {
+        d: sorted(os.listdir(os.path.join(base, "data", d))) for d in os.listdir(os.path.join(base, "data")) if d.startswith("bucket=")
+    }
+    older = spark.createDataFrame([("7", "CU7", "Old", "Name", "M", "M", "2020-01-01")], cols)
+    newer = spark.createDataFrame([("9", "CU9", "New", "Name", "M", "M", "2023-01-01")], cols)
+    customer_stream.apply_changes(spark, base, older)
+    customer_stream.apply_changes(spark, base, newer)
+    table = {r.cst_id: r.cst_firstname for r in customer_stream.current_customers(spark, base).collect()}
+    assert len(table) == 40 and table[7] == "Ann" and table[9] == "New"
+    changed = [
+        d for d, files in files_before.items() if sorted(os.listdir(os.path.join(base, "data", d))) != files
+    ]
+    assert len(changed) <= 2
