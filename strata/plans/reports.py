@@ -71,7 +71,9 @@ def report_customers_of(star: Star, as_of: date = DEFAULT_AS_OF) -> DataFrame:
         F.max("order_date").alias("last_order_date"),
     ).withColumnRenamed("customer_key", "_ck")
     dims = star.dim_customers.select("customer_key", "customer_number", "country", "birthdate")
-    joined = left_lookup(dims, per_key, "customer_key", "_ck")
+    # Both sides hold each customer key at most once, so a plain join cannot
+    # skew, and sizing the aggregate for a broadcast would compute it twice.
+    joined = dims.join(per_key, dims["customer_key"] == per_key["_ck"], "left")
     orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
     total_sales = F.coalesce(F.col("total_sales"), F.lit(0)).cast("bigint")
     return joined.select(
