@@ -318,16 +318,78 @@ def silver_check_results(silver: dict[str, DataFrame], raw_sales: DataFrame, as_
     }
 
 
+def _distinct_with_null(c: str) -> F.Column:
+    """Distinct values of ``c`` with NULL counted as one value."""
+    return F.countDistinct(c) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0))
+
+
+def _counts_row(df: DataFrame, measures: dict[str, F.Column]) -> DataFrame:
+    """One aggregate over ``df``, unpivoted to (name, violations) rows."""
+    agg = df.agg(*[m.alias(n) for n, m in measures.items()])
+    pairs = F.array(*[F.struct(F.lit(n).alias("name"), F.col(n).cast("bigint").alias("violations")) for n in measures])
+    return agg.select(F.explode(pairs).alias("p")).select("p.*")
+
+
 def silver_quality_suite_of(silver: dict[str, DataFrame], raw_sales: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """One row per silver check C1-C16: check_id, name and the rows it returns.
 
-    All sixteen counts come back from a single Spark job (a union of
-    one-row aggregates).
+    Checks share scans: each table is read by one aggregate that counts all
+    of its row-level checks (``count_if``) and profiles (distinct values,
+    NULL included); only the key-uniqueness checks need their own group-by.
+    Every count equals the row count of the check's own query.
     """
-    results = silver_check_results(silver, raw_sales, as_of)
-    return union_all([violation_count(name, results[name], check_id=cid) for cid, name in SILVER_CHECKS]).select(
-        "check_id", "name", "violations"
+    c, p = silver["crm_cust_info"], silver["crm_prd_info"]
+    s, d = silver["crm_sales_details"], silver["erp_cust_az12"]
+    loc, cat = silver["erp_loc_a101"], silver["erp_px_cat_g1v2"]
+    spark = c.sparkSession
+    sq, qq, pq = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
+    bad_triple = (
+        sq.isNull() | qq.isNull() | pq.isNull() | (sq <= 0) | (qq <= 0) | (pq <= 0)
+        | (sq.cast("bigint") != qq.cast("bigint") * pq.cast("bigint"))
     )
+    b = F.col("bdate")
+    parts = [
+        check_customer_pk_of(c).agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit("check_customer_pk").alias("name"), "violations"
+        ),
+        _counts_row(c, {
+            "check_customer_padding": F.count_if(is_padded("cst_key")),
+            "profile_marital_status": _distinct_with_null("cst_marital_status"),
+        }),
+        check_product_pk_of(p).agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit("check_product_pk").alias("name"), "violations"
+        ),
+        _counts_row(p, {
+            "check_product_padding": F.count_if(is_padded("prd_nm")),
+            "check_product_cost": F.count_if((F.col("prd_cost") < 0) | F.col("prd_cost").isNull()),
+            "profile_product_line": _distinct_with_null("prd_line"),
+            "check_validity_order": F.count_if(F.col("prd_end_dt") < F.col("prd_start_dt")),
+        }),
+        check_raw_due_date_of(raw_sales).agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit("check_raw_due_date").alias("name"), "violations"
+        ),
+        _counts_row(s, {
+            "check_sales_date_order": F.count_if(
+                (F.col("sls_order_dt") > F.col("sls_ship_dt")) | (F.col("sls_order_dt") > F.col("sls_due_dt"))
+            ),
+            "check_sales_consistency": F.countDistinct(F.when(bad_triple, F.struct(sq, qq, pq))),
+        }),
+        _counts_row(d, {
+            "check_birthdate_range": F.countDistinct(F.when((b < F.lit(EARLIEST_BIRTHDATE)) | (b > F.lit(as_of)), b)),
+            "profile_gender": _distinct_with_null("gen"),
+        }),
+        _counts_row(loc, {"profile_country": _distinct_with_null("cntry")}),
+        _counts_row(cat, {
+            "check_category_padding": F.count_if(
+                F.coalesce(is_padded("cat"), F.lit(False))
+                | F.coalesce(is_padded("subcat"), F.lit(False))
+                | F.coalesce(is_padded("maintenance"), F.lit(False))
+            ),
+            "profile_maintenance": _distinct_with_null("maintenance"),
+        }),
+    ]
+    ids = spark.createDataFrame(SILVER_CHECKS, "check_id string, name string")
+    return union_all(parts).join(F.broadcast(ids), "name").select("check_id", "name", "violations")
 
 
 def gold_quality_suite_of(star: gold.Star) -> DataFrame:
