@@ -112,6 +112,39 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     )
 
 
+PRODUCT_HISTORY_COLUMNS = [
+    "product_version_key", "product_id", "product_number", "product_name", "category_id", "category",
+    "subcategory", "maintenance", "cost", "product_line", "start_date", "end_date", "is_current",
+]
+
+
+def build_dim_products_history(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every product version with its category, validity interval and a dense version key.
+
+    The companion of ``dim_products`` for joining facts to the version valid
+    on their date.  Versions are numbered 1..N by product number, start date,
+    then the remaining columns (NULLs last).
+    """
+    cats = categories.select(F.col("id").alias("_cat_id"), "cat", "subcat", "maintenance")
+    enriched = left_lookup(products, cats, "cat_id", "_cat_id")
+    rows = enriched.select(
+        F.col("prd_id").alias("product_id"),
+        F.col("prd_key").alias("product_number"),
+        F.col("prd_nm").alias("product_name"),
+        F.col("cat_id").alias("category_id"),
+        F.col("cat").alias("category"),
+        F.col("subcat").alias("subcategory"),
+        F.col("maintenance"),
+        F.col("prd_cost").alias("cost"),
+        F.col("prd_line").alias("product_line"),
+        F.col("prd_start_dt").alias("start_date"),
+        F.col("prd_end_dt").alias("end_date"),
+        F.col("prd_end_dt").isNull().alias("is_current"),
+    )
+    order = ["product_number", "start_date"] + [c for c in PRODUCT_HISTORY_COLUMNS[1:] if c not in ("product_number", "start_date")]
+    return with_dense_key(rows, "product_version_key", [asc(c) for c in order]).select(*PRODUCT_HISTORY_COLUMNS)
+
+
 @dataclass
 class Star:
     """The three gold relations built together (dimensions are materialised)."""
@@ -152,6 +185,11 @@ def dim_products(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) ->
     return build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
+def dim_products_history(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    s = silver_from_raw(spark, root, as_of)
+    return build_dim_products_history(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+
+
 def fact_sales(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     return star_from_raw(spark, root, as_of).fact_sales
 
@@ -211,3 +249,18 @@ gold_fact_sales AS ({_FACT_SALES_BODY})
 DIM_CUSTOMERS_SQL = with_gold_sql("SELECT * FROM gold_dim_customers")
 DIM_PRODUCTS_SQL = with_gold_sql("SELECT * FROM gold_dim_products")
 FACT_SALES_SQL = with_gold_sql("SELECT * FROM gold_fact_sales")
+
+DIM_PRODUCTS_HISTORY_SQL = silver.with_silver_sql("""
+SELECT row_number() OVER (ORDER BY product_number NULLS LAST, start_date NULLS LAST, product_id NULLS LAST,
+         product_name NULLS LAST, category_id NULLS LAST, category NULLS LAST, subcategory NULLS LAST,
+         maintenance NULLS LAST, cost NULLS LAST, product_line NULLS LAST, end_date NULLS LAST,
+         is_current NULLS LAST) AS product_version_key, *
+FROM (
+  SELECT pn.prd_id AS product_id, pn.prd_key AS product_number, pn.prd_nm AS product_name,
+         pn.cat_id AS category_id, pc.cat AS category, pc.subcat AS subcategory, pc.maintenance AS maintenance,
+         pn.prd_cost AS cost, pn.prd_line AS product_line, pn.prd_start_dt AS start_date, pn.prd_end_dt AS end_date,
+         pn.prd_end_dt IS NULL AS is_current
+  FROM silver_crm_prd_info pn
+  LEFT JOIN silver_erp_px_cat_g1v2 pc ON pn.cat_id = pc.id
+)
+""")

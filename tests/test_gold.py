@@ -36,6 +36,15 @@ def test_fact_sales(star_and_duck):
     assert_same_rows(star.fact_sales, con, gold.FACT_SALES_SQL)
 
 
+def test_dim_products_history(spark):
+    for folder in ("sf0.01", "odd"):
+        root = data_dir(folder)
+        s = gold.silver_from_raw(spark, root)
+        got = gold.build_dim_products_history(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+        assert got.columns == gold.PRODUCT_HISTORY_COLUMNS
+        assert_same_rows(got, duck(root), gold.DIM_PRODUCTS_HISTORY_SQL)
+
+
 def test_dense_key_is_1_to_n_for_any_partitioning(spark):
     df = spark.range(0, 5000).select((F.col("id") % 37).alias("a"), (F.col("id") % 11).alias("b"))
     for parts in (1, 3, 17):
