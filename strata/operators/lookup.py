@@ -4,8 +4,10 @@ Sales lines reference customers and products very unevenly (one customer or
 product can carry a large share of all lines).  A plain sort-merge join would
 send every line of such a key to one task.  ``left_lookup`` therefore
 
-1. broadcasts the right side when its row count, measured first, is within
-   ``broadcast_rows`` - the left side is then never shuffled at all;
+1. broadcasts the right side when its size, measured first, is within
+   ``broadcast_rows`` rows and ``broadcast_bytes`` bytes (text columns are
+   measured exactly, other columns at their fixed width) - the left side is
+   then never shuffled at all;
 2. otherwise finds the left keys that hold more than ``1/hot_share`` of the
    left rows (at most ``hot_share`` keys, counted with a map-side combined
    aggregation), joins the rows of those keys against a broadcast of their
@@ -23,7 +25,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 DEFAULT_HOT_SHARE = 64
+# Bytes per value of fixed-width types (text and binary are measured).
+_FIXED_WIDTH = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4}
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of ``df`` in one job: text lengths summed, other types at fixed width."""
+    text = [f.name for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
+    fixed = sum(_FIXED_WIDTH.get(f.dataType.typeName(), 8) for f in df.schema.fields if f.name not in text)
+    text_bytes = [F.coalesce(F.sum(F.octet_length(F.col(f"`{c}`"))), F.lit(0)) for c in text]
+    total = F.lit(0)
+    for t in text_bytes:
+        total = total + t
+    row = df.agg(F.count(F.lit(1)).alias("n"), total.alias("b")).first()
+    return row["n"], row["b"] + row["n"] * fixed
 
 
 def left_lookup(
@@ -34,6 +51,7 @@ def left_lookup(
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     hot_share: int = DEFAULT_HOT_SHARE,
     extra: Column | None = None,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` ON left_key = right_key [AND extra], skew-safe.
 
@@ -47,7 +65,8 @@ def left_lookup(
         c = lf[left_key] == rt[right_key]
         return c if extra is None else c & extra
 
-    if right.count() <= broadcast_rows:
+    rows, size = measured_size(right)
+    if rows <= broadcast_rows and size <= broadcast_bytes:
         return left.join(F.broadcast(right), on(left, right), "left")
 
     total = left.count()

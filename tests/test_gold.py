@@ -70,10 +70,12 @@ def test_left_lookup_hot_key_split_equals_plain_join(spark):
     right = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (5, "d"), (None, "e")], "rk int, name string")
     plain = left.join(right, left.k == right.rk, "left")
     split = left_lookup(left, right, "k", "rk", broadcast_rows=0, hot_share=4)
+    by_bytes = left_lookup(left, right, "k", "rk", broadcast_bytes=10, hot_share=4)
     broadcast = left_lookup(left, right, "k", "rk")
     want = sorted(map(tuple, plain.collect()), key=repr)
     assert sorted(map(tuple, split.collect()), key=repr) == want
     assert sorted(map(tuple, broadcast.collect()), key=repr) == want
+    assert sorted(map(tuple, by_bytes.collect()), key=repr) == want
 
 
 def test_neighbour_over_partitions_matches_window(spark):
