@@ -71,11 +71,27 @@ def load_bronze_tables(spark: SparkSession, listing: DataFrame, lines: DataFrame
         columns.setdefault((r.table_name, r.path), []).append((r.ordinal, r.column_name, r.data_type))
     root = landing_root.rstrip("/")
     for (table, path), cols in sorted(columns.items()):
-        ordered = [(name, dtype) for _, name, dtype in sorted(cols)]
-        catalog.register_csv_table(spark, BRONZE, table, ordered, f"{root}/{path}")
+        catalog.register_csv_table(spark, BRONZE, table, table_columns(sorted(cols)), f"{root}/{path}")
     return defs
 
 
+def table_columns(cols: list[tuple[int, str, str]]) -> list[tuple[str, str]]:
+    """Catalog column definitions from inferred (ordinal, name, type).
+
+    An empty header name becomes ``_c<position>`` (as Spark's CSV reader
+    names it) and a repeated name gets its position appended, since a table
+    cannot have blank or duplicate column names.
+    """
+    out, seen = [], set()
+    for ordinal, name, dtype in cols:
+        safe = name or f"_c{ordinal - 1}"
+        if safe.lower() in seen:
+            safe = f"{safe}_{ordinal}"
+        seen.add(safe.lower())
+        out.append((safe, dtype))
+    return out
+
+
 # --------------------------------------------------------------------------- silver
 
 

@@ -102,3 +102,8 @@ def test_reconcile_counts(spark, folder):
 def test_discover_sources_sql(spark):
     root = data_dir("sf0.01")
     assert_same_rows(loads.discover_sources(spark, root), duck(root), loads.DISCOVER_SOURCES_SQL)
+
+
+def test_bronze_column_names_are_safe():
+    cols = [(1, "id", "int"), (2, "", "string"), (3, "ID", "string"), (4, "name", "date")]
+    assert loads.table_columns(cols) == [("id", "int"), ("_c1", "string"), ("ID_3", "string"), ("name", "date")]
