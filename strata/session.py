@@ -32,3 +32,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     target = configured or f"{warehouse_dir(spark)}/_checkpoints"
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def shuffle_settings(input_bytes: int, cores: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for a job reading ``input_bytes`` on ``cores`` cores.
+
+    Shuffle partitions of about ``partition_bytes`` (at least two per core)
+    keep each task's share of a shuffle within executor memory; adaptive
+    execution then coalesces small partitions and splits skewed ones.  The
+    jobs never set these themselves: apply them when building the session.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }

@@ -44,10 +44,13 @@ def spread(df: DataFrame) -> DataFrame:
     the default parallelism; a scan that already has enough splits (any
     large input) is left untouched, so no shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect): leave the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_extract(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -85,3 +85,12 @@ def test_first_per_key_matches_window(spark, data):
     w = Window.partitionBy("k").orderBy(F.col("d").desc_nulls_last(), F.col("s").asc_nulls_last())
     want = df.withColumn("rn", F.row_number().over(w)).where("rn = 1").drop("rn")
     assert got == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_shuffle_settings_scale_with_input():
+    from strata.session import shuffle_settings
+
+    small = shuffle_settings(10 * 1024 * 1024, 8)
+    big = shuffle_settings(100 * 1024**4, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024 * 1024)
