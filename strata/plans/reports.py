@@ -125,7 +125,13 @@ def sales_kpis_of(star: Star) -> DataFrame:
 
 
 def _top_by_sales(fact: DataFrame, key: str, k: int) -> DataFrame:
-    """The ``k`` keys with the highest non-NULL total sales, ranked 1..k (ties by key)."""
+    """The ``k`` keys with the highest non-NULL total sales, ranked 1..k (ties by key).
+
+    ``orderBy().limit(k)`` is Spark's distributed top-k (each task keeps its
+    own k best).  The k survivors are then gathered into one sorted array by
+    a global aggregate and numbered by position, so no window ever runs over
+    the totals.
+    """
     totals = (
         fact.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -133,8 +139,13 @@ def _top_by_sales(fact: DataFrame, key: str, k: int) -> DataFrame:
         .where(F.col("total_sales").isNotNull())
     )
     top = totals.orderBy(F.col("total_sales").desc(), F.col(key).asc()).limit(k)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("total_sales").desc(), F.col(key).asc())))
-    return ranked.withColumn("rank", F.col("rank").cast("int"))
+    # Descending on (total, -key) is total descending, then key ascending.
+    ranked = top.agg(F.sort_array(F.collect_list(F.struct("total_sales", (-F.col(key)).alias("_neg_key"))), asc=False).alias("top"))
+    return ranked.select(F.posexplode("top").alias("pos", "t")).select(
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        (-F.col("t._neg_key")).alias(key),
+        F.col("t.total_sales").alias("total_sales"),
+    )
 
 
 def top_customers_of(star: Star, k: int = 10) -> DataFrame:
