@@ -41,7 +41,7 @@ def test_silver_schemas(spark):
 
 
 def test_amount_and_price_repairs(spark):
-    # (sales, quantity, price) -> (sales out, price out), as text like the raw extract.
+    # made-up order lines: (sales, quantity, price) -> (sales out, price out), as text like the raw extract.
     cases = [
         (("60", "2", "30"), (60, 30)),
         ((None, "2", "30"), (60, 30)),
@@ -76,6 +76,7 @@ def test_compact_dates(spark):
 
 def test_customer_latest_version(spark):
     cols = silver.CUSTOMER_COLUMNS
+    # made-up customer versions
     rows = [
         ("1", "CU1", "A", "X", "S", "F", "2020-01-01"),
         ("1", "CU1", "B", "X", "S", "F", "2021-01-01"),
@@ -93,6 +94,7 @@ def test_customer_latest_version(spark):
 
 def test_product_validity(spark):
     cols = ["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt", "prd_end_dt"]
+    # made-up product versions
     rows = [
         ("1", "AB-CD-P1", "n", "10", "M ", "2023-03-01", "2020-01-01"),
         ("2", "AB-CD-P1", "n", "10", "M ", "2024-03-01", None),
@@ -110,6 +112,7 @@ def test_product_validity(spark):
 def test_decoders(spark):
     from strata.functions import text
 
+    # made-up raw codes
     df = spark.createDataFrame(
         [(" s ", "f", "R ", "female", "DE", "NASCU1"), ("M", "Female", "s", " Male ", " USA ", "NASNAS1"),
          ("X", None, "Z", " ", "de", "nasCU1"), (None, "m", None, None, " Peru", None)],

@@ -51,6 +51,7 @@ def test_late_lines_update_past_days(spark):
     cols = "sls_ord_num string, sls_prd_key string, sls_cust_id string, sls_order_dt string, sls_ship_dt string, " \
            "sls_due_dt string, sls_sales string, sls_quantity string, sls_price string, dwh_source_file string, " \
            "dwh_received_ts timestamp_ntz"
+    # made-up order lines
     line = ("SO1", "P1", "1", "20240101", "20240102", "20240110", "10", "1", "10")
     early = spark.createDataFrame([line + ("f1", datetime(2024, 1, 1)), (("SO2",) + line[1:]) + ("f1", datetime(2024, 1, 1))], cols)
     early.write.parquet(f"{base}/landing/batch=1")
