@@ -4,6 +4,7 @@ plain-Python versions built on the csv module."""
 from __future__ import annotations
 
 import csv
+import os
 import re
 from datetime import date
 
@@ -13,7 +14,7 @@ import pytest
 from strata.sources import landing
 from tests.conftest import data_dir
 
-FOLDERS = ["sf0.001", "sf0.01", "odd"]
+FOLDERS = os.environ.get("LANDING_FOLDERS", "sf0.001,sf0.01,odd").split(",")
 
 
 def _listing_and_lines(folder):
