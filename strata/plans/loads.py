@@ -471,3 +471,16 @@ SELECT file_id, split_part(path, '/', 2) AS source,
        path
 FROM landing_files WHERE suffix(path, '.csv') AND len(string_split(path, '/')) >= 3
 """
+
+
+def load_bronze_from_folder(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Register the CSV extracts found under ``landing_root`` as bronze tables.
+
+    Files are listed with Spark (no content read), and only the first lines
+    of each table's defining file are read for type inference.
+    """
+    listing = landing.list_files(spark, landing_root)
+    manifest = landing.discover_sources(listing)
+    defining = manifest.groupBy("table_name").agg(F.min("path").alias("path")).join(manifest, ["table_name", "path"])
+    lines = landing.read_head_lines(spark, landing_root, defining.select("file_id", "path"))
+    return load_bronze_tables(spark, listing, lines, landing_root)

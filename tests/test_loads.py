@@ -107,3 +107,32 @@ def test_discover_sources_sql(spark):
 def test_bronze_column_names_are_safe():
     cols = [(1, "id", "int"), (2, "", "string"), (3, "ID", "string"), (4, "name", "date")]
     assert loads.table_columns(cols) == [("id", "int"), ("_c1", "string"), ("ID_3", "string"), ("name", "date")]
+
+
+def test_bronze_from_files_on_storage(spark):
+    root = tempfile.mkdtemp(prefix="landing-")
+    import os
+
+    def put(rel, text):
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+
+    # made-up extract files: a byte-order mark, CRLF endings, quoted commas, a later copy and a non-CSV file
+    put("landing/crmfiles/b1/cust_info.csv",
+        "﻿cst_id,cst_key,cst_firstname,cst_create_date\r\n1,CU1,\"Ann, Jr.\",2020-01-02\r\n2,CU2,Bo,2021-03-04\r\n")
+    put("landing/crmfiles/b2/cust_info.csv", "cst_id,cst_key\n9,CU9\n")
+    put("landing/crmfiles/b1/readme.txt", "not an extract\n")
+    defs = loads.load_bronze_from_folder(spark, root)
+    got = sorted((r.table_name, r.ordinal, r.column_name, r.data_type, r.path) for r in defs.collect())
+    assert got == [
+        # the text reader drops a byte-order mark at the start of a file
+        ("crmfiles_cust_info", 1, "cst_id", "int", "landing/crmfiles/b1/cust_info.csv"),
+        ("crmfiles_cust_info", 2, "cst_key", "string", "landing/crmfiles/b1/cust_info.csv"),
+        ("crmfiles_cust_info", 3, "cst_firstname", "string", "landing/crmfiles/b1/cust_info.csv"),
+        ("crmfiles_cust_info", 4, "cst_create_date", "date", "landing/crmfiles/b1/cust_info.csv"),
+    ]
+    table = spark.table("bronze.crmfiles_cust_info")
+    assert table.count() == 2
+    assert sorted(r[2] for r in table.collect()) == ["Ann, Jr.", "Bo"]
