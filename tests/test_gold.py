@@ -96,3 +96,21 @@ def test_neighbour_over_partitions_matches_window(spark):
     both = with_neighbour(nxt, ["k"], order, "v", "p", following=False)
     got = sorted(map(tuple, both.select("k", "o", "v", "n", "p").collect()), key=repr)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fact_rows_follow_dimension_matches(spark, folder):
+    """Each sales line appears max(1, product matches) * max(1, customer matches) times in the fact."""
+    from strata.plans.checks import check_fact_multiplication_of
+
+    s = gold.silver_from_raw(spark, data_dir(folder))
+    star = gold.build_star(s)
+    multi = check_fact_multiplication_of(s["crm_sales_details"], star.dim_products, star.dim_customers)
+    m = {(r.dimension, r.key_value): r.matches for r in multi.collect()}
+    lines = s["crm_sales_details"].groupBy("sls_prd_key", "sls_cust_id").count().collect()
+    expected = sum(
+        r["count"] * m.get(("dim_products", r.sls_prd_key), 1)
+        * (m.get(("dim_customers", str(r.sls_cust_id)), 1) if r.sls_cust_id is not None else 1)
+        for r in lines
+    )
+    assert star.fact_sales.count() == expected
