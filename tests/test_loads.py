@@ -136,3 +136,13 @@ def test_bronze_from_files_on_storage(spark):
     table = spark.table("bronze.crmfiles_cust_info")
     assert table.count() == 2
     assert sorted(r[2] for r in table.collect()) == ["Ann, Jr.", "Bo"]
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    from strata.__main__ import jobs, main
+
+    names = jobs()
+    assert {"refresh_warehouse", "load_silver", "sales_by_customer", "silver_customers"} <= set(names)
+    out = tempfile.mkdtemp(prefix="cli-") + "/result"
+    main(["sales_kpis", data_dir("sf0.001"), "--output", out])
+    assert spark.read.parquet(out).count() == 1
