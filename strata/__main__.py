@@ -15,7 +15,7 @@ import argparse
 import inspect
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import checks, gold, history, loads, profiles, reports, silver
 
@@ -29,8 +29,10 @@ def jobs() -> dict:
         for name, fn in vars(module).items():
             if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"] and all(p == "as_of" for p in params[2:]):
+            sig = inspect.signature(fn)
+            params = list(sig.parameters)
+            returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
+            if returns_frame and params[:2] == ["spark", "root"] and all(p == "as_of" for p in params[2:]):
                 found[name] = fn
     return found
 

@@ -143,6 +143,7 @@ def test_command_line_runs_a_job(spark, capsys):
 
     names = jobs()
     assert {"refresh_warehouse", "load_silver", "sales_by_customer", "silver_customers"} <= set(names)
+    assert not {"star_from_raw", "silver_from_raw", "landing_inputs", "sources_of"} & set(names)
     out = tempfile.mkdtemp(prefix="cli-") + "/result"
     main(["sales_kpis", data_dir("sf0.001"), "--output", out])
     assert spark.read.parquet(out).count() == 1
