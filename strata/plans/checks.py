@@ -265,6 +265,7 @@ def check_fact_multiplication_of(sales: DataFrame, dim_products: DataFrame, dim_
 
 
 def check_fact_multiplication(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Sales keys that match more than one dimension row, so gold repeats their lines, from the raw extracts under ``root``."""
     s = gold.silver_from_raw(spark, root, as_of)
     star = gold.build_star(s)
     return check_fact_multiplication_of(s["crm_sales_details"], star.dim_products, star.dim_customers)
@@ -417,14 +418,17 @@ def check_customer_pk(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_customer_padding(spark: SparkSession, root: str) -> DataFrame:
+    """Customer keys with outer spaces (silver never trims keys), from the raw extracts under ``root``."""
     return check_customer_padding_of(_silver(spark, root, "crm_cust_info"))
 
 
 def profile_marital_status(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct marital statuses, from the raw extracts under ``root``."""
     return profile_marital_status_of(_silver(spark, root, "crm_cust_info"))
 
 
 def check_product_pk(spark: SparkSession, root: str) -> DataFrame:
+    """C4: product version ids that repeat or are NULL, from the raw extracts under ``root``."""
     return check_product_pk_of(_silver(spark, root, "crm_prd_info"))
 
 
@@ -434,83 +438,102 @@ def check_product_padding(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_product_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Negative or NULL costs; zero passes, from the raw extracts under ``root``."""
     return check_product_cost_of(_silver(spark, root, "crm_prd_info"))
 
 
 def profile_product_line(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct product lines, from the raw extracts under ``root``."""
     return profile_product_line_of(_silver(spark, root, "crm_prd_info"))
 
 
 def check_validity_order(spark: SparkSession, root: str) -> DataFrame:
+    """Versions whose end date falls before their start date, from the raw extracts under ``root``."""
     return check_validity_order_of(_silver(spark, root, "crm_prd_info"))
 
 
 def check_raw_due_date(spark: SparkSession, root: str) -> DataFrame:
+    """Raw compact due dates that cannot be valid (calendar validity not checked), from the raw extracts under ``root``."""
     return check_raw_due_date_of(read_extract(spark, root, "crm_sales_details"))
 
 
 def check_sales_date_order(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines dated after their ship or due date, from the raw extracts under ``root``."""
     return check_sales_date_order_of(_silver(spark, root, "crm_sales_details"))
 
 
 def check_sales_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """C11: distinct (sales, quantity, price) breaking sales = quantity * price, sorted, from the raw extracts under ``root``."""
     return check_sales_consistency_of(_silver(spark, root, "crm_sales_details"))
 
 
 def check_birthdate_range(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Distinct birth dates before 1924-01-01 or after the load date, from the raw extracts under ``root``."""
     return check_birthdate_range_of(_silver(spark, root, "erp_cust_az12", as_of), as_of)
 
 
 def profile_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ERP genders, from the raw extracts under ``root``."""
     return profile_gender_of(_silver(spark, root, "erp_cust_az12"))
 
 
 def profile_country(spark: SparkSession, root: str) -> DataFrame:
+    """C14: distinct countries as stored, sorted by code point, NULLs last, from the raw extracts under ``root``."""
     return profile_country_of(_silver(spark, root, "erp_loc_a101"))
 
 
 def check_category_padding(spark: SparkSession, root: str) -> DataFrame:
+    """Category rows with outer spaces in category, subcategory or maintenance, from the raw extracts under ``root``."""
     return check_category_padding_of(_silver(spark, root, "erp_px_cat_g1v2"))
 
 
 def profile_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct maintenance flags as stored, from the raw extracts under ``root``."""
     return profile_maintenance_of(_silver(spark, root, "erp_px_cat_g1v2"))
 
 
 def check_customer_key_unique(spark: SparkSession, root: str) -> DataFrame:
+    """C17: repeated customer surrogate keys, from the raw extracts under ``root``."""
     return check_customer_key_unique_of(gold.dim_customers(spark, root))
 
 
 def check_product_key_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated product surrogate keys, from the raw extracts under ``root``."""
     return check_product_key_unique_of(gold.dim_products(spark, root))
 
 
 def check_fact_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Facts missing from either dimension, with the columns of all three, from the raw extracts under ``root``."""
     star = gold.star_from_raw(spark, root)
     return check_fact_orphans_of(star.fact_sales, star.dim_customers, star.dim_products)
 
 
 def check_erp_key_unique(spark: SparkSession, root: str) -> DataFrame:
+    """ERP lookup keys held by more than one silver row, per table, from the raw extracts under ``root``."""
     return check_erp_key_unique_of(
         _silver(spark, root, "erp_cust_az12"), _silver(spark, root, "erp_loc_a101"), _silver(spark, root, "erp_px_cat_g1v2")
     )
 
 
 def check_gender_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose known CRM and ERP genders disagree (one row per matched pair), from the raw extracts under ``root``."""
     return check_gender_conflicts_of(_silver(spark, root, "crm_cust_info"), _silver(spark, root, "erp_cust_az12"))
 
 
 def check_sales_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines whose product number or customer id is unknown to silver, from the raw extracts under ``root``."""
     return check_sales_orphans_of(
         _silver(spark, root, "crm_sales_details"), _silver(spark, root, "crm_prd_info"), _silver(spark, root, "crm_cust_info")
     )
 
 
 def check_unmatched_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Category ids of products (NULL included) with no row in the category lookup, from the raw extracts under ``root``."""
     return check_unmatched_categories_of(_silver(spark, root, "crm_prd_info"), _silver(spark, root, "erp_px_cat_g1v2"))
 
 
 def check_redelivered_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order lines delivered more than once, with copies, files and receipt times, from the raw extracts under ``root``."""
     return check_redelivered_sales_of(read_extract(spark, root, "crm_sales_details"))
 
 

@@ -176,21 +176,25 @@ def star_from_raw(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -
 
 # Jobs: each builds the star from the raw extracts under ``root``.
 def dim_customers(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Customer dimension built from the raw extracts under ``root``."""
     s = silver_from_raw(spark, root, as_of)
     return build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
 def dim_products(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Product dimension (current versions) built from the raw extracts under ``root``."""
     s = silver_from_raw(spark, root, as_of)
     return build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
 def dim_products_history(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every product version with validity and version key, from the raw extracts under ``root``."""
     s = silver_from_raw(spark, root, as_of)
     return build_dim_products_history(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
 def fact_sales(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Sales fact with both surrogate keys, from the raw extracts under ``root``."""
     return star_from_raw(spark, root, as_of).fact_sales
 
 

@@ -113,16 +113,19 @@ def merge_customer_changes(existing: DataFrame, changes_raw: DataFrame, as_of: d
 
 
 def product_cost_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each product version with the previous version's cost and the change, from the raw extracts under ``root``."""
     return product_cost_history_of(read_extract(spark, root, "crm_prd_info"))
 
 
 def fact_sales_as_of_version(spark: SparkSession, root: str) -> DataFrame:
+    """Each order line with the product version valid on its order date, from the raw extracts under ``root``."""
     return fact_sales_as_of_version_of(
         silver.silver_table(spark, root, "crm_sales_details"), silver.silver_table(spark, root, "crm_prd_info")
     )
 
 
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Every cleansed version of each customer with valid_from, valid_to and is_current, from the raw extracts under ``root``."""
     return customer_history_scd2_of(read_extract(spark, root, "crm_cust_info"))
 
 

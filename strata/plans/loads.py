@@ -363,11 +363,13 @@ def sources_of(spark: SparkSession, root: str) -> Sources:
 
 
 def load_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Register the landed extracts listed under ``root`` as bronze tables; one row per table column."""
     listing, lines = landing_inputs(spark, root)
     return load_bronze_tables(spark, listing, lines, root)
 
 
 def load_silver(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Write and register the six silver tables from the raw extracts under ``root``; rows per table."""
     return load_silver_tables(spark, read_extracts(spark, root), warehouse_dir(spark), as_of)
 
 
@@ -378,42 +380,52 @@ def load_gold(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> Da
 
 
 def refresh_warehouse(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Bronze, silver and gold loads from ``root``, then every quality check; one row per check."""
     return refresh(spark, sources_of(spark, root), warehouse_dir(spark), as_of)
 
 
 def reconcile_layer_counts(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Rows of customers, products and sales in raw, silver and gold, from ``root``."""
     return reconcile_counts(read_extracts(spark, root), as_of)
 
 
 def quarantine_sales_rows(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Load readable order lines and quarantine the rest; returns the quarantined lines."""
     return load_sales_with_quarantine(spark, read_extract(spark, root, "crm_sales_details"), warehouse_dir(spark), as_of)
 
 
 def write_sales_partitioned(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Write silver sales partitioned by order month; rows per month."""
     return write_sales_by_month(spark, silver.silver_table(spark, root, "crm_sales_details", as_of), warehouse_dir(spark))
 
 
 def append_sales_increment(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Append each delivery of the raw sales extract once; one row per delivery."""
     return append_sales_deliveries(spark, read_extract(spark, root, "crm_sales_details"), warehouse_dir(spark), as_of)
 
 
 def discover_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Manifest of the CSV extracts in the landing listing under ``root``."""
     return landing.discover_sources(read_extract(spark, root, "landing_files"))
 
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of every landed data line under its file header, from ``root``."""
     return landing.csv_scan(read_extract(spark, root, "landing_lines"))
 
 
 def classify_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed value with its inferred type, from ``root``."""
     return landing.classify_values(read_extract(spark, root, "landing_lines"))
 
 
 def infer_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Column names and types of every landed file, from ``root``."""
     return landing.infer_schema(read_extract(spark, root, "landing_lines"))
 
 
 def detect_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Landed extract files whose header differs from the expected layout, from ``root``."""
     listing, lines = landing_inputs(spark, root)
     return landing.detect_schema_drift(listing, lines)
 

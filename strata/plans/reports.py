@@ -437,92 +437,114 @@ def approx_order_value_quantiles_of(sales: DataFrame, accuracy: int = 10_000) ->
 
 
 def sales_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Total sales, lines and orders per customer with at least one fact, from the raw extracts under ``root``."""
     return sales_by_customer_of(star_from_raw(spark, root))
 
 
 def report_customers(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every dimension customer with age, orders, totals, first/last order and average order value, from the raw extracts under ``root``."""
     return report_customers_of(star_from_raw(spark, root, as_of), as_of)
 
 
 def report_sales_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, quantity, orders, lines and active customers per order month, from the raw extracts under ``root``."""
     return report_sales_monthly_of(star_from_raw(spark, root))
 
 
 def sales_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """One row of headline figures over every fact row, from the raw extracts under ``root``."""
     return sales_kpis_of(star_from_raw(spark, root))
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` customers with the highest total sales, from the raw extracts under ``root``."""
     return top_customers_of(star_from_raw(spark, root))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` products with the highest total sales, from the raw extracts under ``root``."""
     return top_products_of(star_from_raw(spark, root))
 
 
 def top_products_per_category(spark: SparkSession, root: str) -> DataFrame:
+    """The ``k`` best-selling products of each category, from the raw extracts under ``root``."""
     return top_products_per_category_of(star_from_raw(spark, root))
 
 
 def sales_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, orders and customers per customer country (NULL is its own group), from the raw extracts under ``root``."""
     return sales_by_country_of(star_from_raw(spark, root))
 
 
 def sales_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, quantity and lines per product category and subcategory, from the raw extracts under ``root``."""
     return sales_by_category_of(star_from_raw(spark, root))
 
 
 def sales_by_product_line(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, quantity, lines and average unit price per product line, from the raw extracts under ``root``."""
     return sales_by_product_line_of(star_from_raw(spark, root))
 
 
 def running_sales_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales per country with the running total to date, from the raw extracts under ``root``."""
     return running_sales_by_country_of(star_from_raw(spark, root))
 
 
 def yoy_sales_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly sales per category with the previous year's sales and the growth, from the raw extracts under ``root``."""
     return yoy_sales_growth_of(star_from_raw(spark, root))
 
 
 def customer_order_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers placed each number of orders, from the raw extracts under ``root``."""
     return customer_order_frequency_of(star_from_raw(spark, root))
 
 
 def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per first-order cohort and months since: active members and cohort size, from the raw extracts under ``root``."""
     return customer_cohort_retention_of(star_from_raw(spark, root))
 
 
 def customer_rfm_segments(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary value per customer, each scored 1..5, from the raw extracts under ``root``."""
     return customer_rfm_segments_of(star_from_raw(spark, root, as_of), as_of)
 
 
 def customer_age_gender_mix(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Dimension customers counted by age band and gender, from the raw extracts under ``root``."""
     s = gold.silver_from_raw(spark, root, as_of)
     dims = gold.build_dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
     return customer_age_gender_mix_of(Star(dims, None, None), as_of)
 
 
 def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying customers per order month (HyperLogLog++), from the raw extracts under ``root``."""
     return approx_monthly_active_customers_of(star_from_raw(spark, root))
 
 
 def sales_by_month_and_category(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, quantity and lines per order month and product category (NULL category its own group), from the raw extracts under ``root``."""
     return sales_by_month_and_category_of(star_from_raw(spark, root))
 
 
 def order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order: lines, quantity, value, distinct products, order date, from the raw extracts under ``root``."""
     return order_summary_of(silver_table(spark, root, "crm_sales_details"))
 
 
 def fulfilment_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per order month: lines, shipped lines, ship-day statistics and late lines, from the raw extracts under ``root``."""
     return fulfilment_lead_times_of(silver_table(spark, root, "crm_sales_details"))
 
 
 def late_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with lines shipped after their due date, how many and how late, from the raw extracts under ``root``."""
     return late_shipments_of(silver_table(spark, root, "crm_sales_details"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order value, from the raw extracts under ``root``."""
     return approx_order_value_quantiles_of(silver_table(spark, root, "crm_sales_details"))
 
 

@@ -192,26 +192,32 @@ def silver_table(spark: SparkSession, root: str, name: str, as_of: date = DEFAUL
 
 # Jobs: read one extract from ``root`` and cleanse it.
 def silver_customers(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Latest cleansed version per customer id, from the raw customer extract under ``root``."""
     return silver_table(spark, root, "crm_cust_info", as_of)
 
 
 def silver_products(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Cleansed product versions with recomputed end dates, from the raw product extract under ``root``."""
     return silver_table(spark, root, "crm_prd_info", as_of)
 
 
 def silver_sales(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Cleansed order lines, from the raw sales extract under ``root``."""
     return silver_table(spark, root, "crm_sales_details", as_of)
 
 
 def silver_demographics(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Cleansed ERP demographics, from the raw extract under ``root``."""
     return silver_table(spark, root, "erp_cust_az12", as_of)
 
 
 def silver_locations(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Cleansed ERP locations, from the raw extract under ``root``."""
     return silver_table(spark, root, "erp_loc_a101", as_of)
 
 
 def silver_categories(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """ERP categories with lower-case column names, from the raw extract under ``root``."""
     return silver_table(spark, root, "erp_px_cat_g1v2", as_of)
 
 
