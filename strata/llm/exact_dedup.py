@@ -24,7 +24,7 @@ def normalised(text: str = "text") -> Column:
     return F.coalesce(F.regexp_replace(text, r"[ \t-\r]+", " "), F.lit(""))
 
 
-def _bitmaps(numbers: DataFrame) -> DataFrame:
+def bitmaps(numbers: DataFrame) -> DataFrame:
     """The distinct numbers of column ``n`` as a table of bitmaps (``bucket``, ``bits``)."""
     return numbers.groupBy(F.bitmap_bucket_number("n").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("n")).alias("bits"))
 
@@ -50,11 +50,11 @@ def exact_duplicates(docs: DataFrame, hash_all: bool = False) -> DataFrame:
     text = normalised()
     head = F.pmod(F.xxhash64(F.octet_length(text), F.substring(text, 1, HEAD_CHARS)), F.lit(FILTER_BITS))
     sizes = docs.select(F.octet_length(text).cast("long").alias("n"), head.alias("head")).checkpoint()
-    lengths = F.broadcast(_bitmaps(sizes.groupBy("n").count().where("count > 1")))  # 4 KB for every 32768 bytes of the longest text
+    lengths = F.broadcast(bitmaps(sizes.groupBy("n").count().where("count > 1")))  # 4 KB for every 32768 bytes of the longest text
 
     same_length = (sizes.withColumn("bucket", F.bitmap_bucket_number("n")).join(lengths, "bucket")
                    .where(_is_set(F.col("bits"), F.col("n"))))
-    heads = F.broadcast(_bitmaps(same_length.groupBy("head").count().where("count > 1").select(F.col("head").alias("n"))))
+    heads = F.broadcast(bitmaps(same_length.groupBy("head").count().where("count > 1").select(F.col("head").alias("n"))))
 
     own = docs.select("doc_id", text.alias("text"), head.alias("head"), F.bitmap_bucket_number(head).alias("bucket"))
     open_ = own.join(heads, "bucket", "left").withColumn("open", _is_set(F.col("bits"), F.col("head")))

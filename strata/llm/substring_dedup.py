@@ -1,5 +1,201 @@
-"""Passages that repeat within or across documents."""
+"""Remove passages that repeat within or across documents.
 
+Suffix automata of reference shards give, for each word of a streamed text,
+the longest passage ending there that the shard has too.  Three steps keep
+this in proportion to the corpus:
 
-def remove_repeated_passages(spark, root):
-    raise NotImplementedError
+1. A window's anchor is its word group with the least hash.  Equal windows have
+   equal anchors, so only stretches of windows whose anchors repeat can hold a
+   repeated one.  Everything else is out after this step.
+2. Equal stretches are kept once with their number.  The stretches form the
+   reference, in shards of bounded size that keep similar ones together.
+3. A stretch is streamed only through the shards with one of its anchors.  A
+   shard with many visitors is sent to several tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.llm.exact_dedup import bitmaps
+from strata.llm.suffix_automaton import SuffixAutomaton
+from strata.session import checkpoint_dir
+
+WINDOW, GRAM = 35, 8
+#: Words of a shard, and words streamed through it by one task.
+SHARD_WORDS, VISITOR_WORDS = 100_000, 1_000_000
+#: Size of the filter of repeated anchors in bits (16 MB); the more of them, the more stretches are looked at in vain.
+FILTER_BITS = 1 << 27
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return pd.util.hash_array(np.array(words, dtype=object), categorize=False) >> np.uint64(1)
+
+
+def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
+    """The best of each ``width`` values in a row."""
+    size = 1
+    while 2 * size <= width:
+        values, size = best(values[:-size], values[size:]), 2 * size
+    return best(values[:len(values) - width + size], values[width - size:]) if width > size else values
+
+
+def _grams(words: np.ndarray) -> np.ndarray:
+    """Hash of the ``GRAM`` words from each place on."""
+    n = len(words) - GRAM + 1
+    grams = np.zeros(n, dtype=np.uint64)
+    for i in range(GRAM):
+        grams = grams * np.uint64(0x9E3779B97F4A7C15) + words[i:i + n]
+    grams ^= grams >> np.uint64(29)
+    grams *= np.uint64(0xBF58476D1CE4E5B9)
+    return (grams >> np.uint64(1)).view(np.int64)
+
+
+def window_anchors(words: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    """For each window the least hash of its word groups; equal windows have equal ones."""
+    return _slide(_grams(words), window - GRAM + 1, np.minimum) if len(words) >= window else np.zeros(0, np.int64)
+
+
+def anchor_places(words: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    """The hashes of a text's anchors, once for each place where a window has its anchor."""
+    if len(words) < window:
+        return np.zeros(0, np.int64)
+    grams, width = _grams(words), window - GRAM + 1
+    edge = np.full(width - 1, -1)
+    least = np.concatenate([edge, _slide(grams, width, np.minimum), edge])
+    return grams[_slide(least, width, np.maximum) == grams]
+
+
+def repeated_anchors(docs: DataFrame, window: int) -> np.ndarray:
+    """Which anchors may occur more than once, as bits by their hash."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.zeros(0, np.int64)]
+            for text in batch["text"]:
+                found.append(anchor_places(_hashes(text.split()), window))
+            h, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pd.DataFrame({"h": h, "n": n})
+
+    counts = docs.select(F.col("text").cast("binary").alias("text")).mapInPandas(counted, "h long, n long")
+    again = counts.groupBy("h").agg(F.sum("n").alias("n")).where("n > 1").select((F.col("h") % FILTER_BITS + 1).alias("n"))
+    bits = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
+    for r in bitmaps(again).toLocalIterator():
+        at = (r["bucket"] - 1) * 4096  # numbers and buckets count from 1
+        bits[at:at + 4096] |= np.frombuffer(r["bits"], dtype=np.uint8)[:len(bits) - at]
+    return bits
+
+
+def open_stretches(docs: DataFrame, bits: np.ndarray, window: int) -> DataFrame:
+    """Stretches of documents whose windows' anchors may repeat: ``key``, ``doc_id``, ``start`` and ``words`` (packed hashes)."""
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = shared.value
+        for batch in batches:
+            rows = []
+            for key, doc_id, text in zip(batch["key"], batch["doc_id"], batch["text"]):
+                words = _hashes(text.split())
+                at = window_anchors(words, window) % FILTER_BITS
+                open_ = np.concatenate([[0], bits[at >> 3] >> (at & 7).astype(np.uint8) & 1, [0]]).astype(np.int8)
+                for a, b in zip(np.flatnonzero(np.diff(open_) > 0).tolist(), np.flatnonzero(np.diff(open_) < 0).tolist()):
+                    rows.append((key, doc_id, a, words[a:b + window - 1].tobytes()))
+            yield pd.DataFrame(rows, columns=["key", "doc_id", "start", "words"])
+
+    return docs.mapInPandas(found, f"key long, doc_id {dict(docs.dtypes)['doc_id']}, start long, words binary")
+
+
+def _match(window: int):
+    """Rows of a shard come together: first its texts (``visitor`` false), then those to stream through it."""
+    def matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, automaton, own = None, SuffixAutomaton(), set()
+        for batch in batches:
+            out = []
+            for shard, block, visitor, text, copies, words in zip(*(batch[c] for c in ("shard", "block", "visitor", "text", "copies", "words"))):
+                if current != (shard, block):
+                    current, automaton, own = (shard, block), SuffixAutomaton(), set()
+                numbers = np.frombuffer(words, dtype=np.int64).tolist()
+                if visitor:
+                    out += [(text, a, b) for a, b in automaton.repeats(numbers, window, 2 if text in own else 1)]
+                else:
+                    automaton.add(numbers, copies)
+                    own.add(text)
+            yield pd.DataFrame(out, columns=["text", "a", "b"])
+
+    return matched
+
+
+def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Ranges of words covered by repeated windows, as (``key``, ``doc_id``, ``a``, ``b``); ``docs`` has ``key``, ``doc_id`` and binary ``text``."""
+    checkpoint_dir(docs.sparkSession)
+    spans = open_stretches(docs, repeated_anchors(docs, window), window)
+    spans = spans.withColumn("text", F.sha2("words", 256)).checkpoint()
+    texts = spans.groupBy("text").agg(F.count("*").alias("copies"), F.first("words").alias("words"))
+
+    @F.pandas_udf("array<long>")
+    def anchors_of(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: np.unique(window_anchors(np.frombuffer(t, dtype=np.uint64), window)))
+
+    size = (F.octet_length("words") / 8).cast("long")
+    texts = texts.withColumn("anchors", anchors_of("words")).withColumn("size", size).checkpoint()
+
+    # Texts with the same least anchor are likely to be similar and share a shard, or several if they are too many.
+    total = texts.agg(F.sum("size")).first()[0] or 0
+    shards = max(1, -(-total // SHARD_WORDS))
+    home = F.pmod(F.xxhash64(F.array_min("anchors")), F.lit(shards))
+    parts = texts.groupBy(home.alias("home")).agg(F.ceil(F.sum("size") / SHARD_WORDS).alias("parts"))
+    placed = texts.withColumn("home", home).join(parts, "home").withColumn(
+        "shard", F.col("home") * F.lit(1 << 20) + F.pmod(F.xxhash64("text"), F.col("parts"))).drop("home", "parts").checkpoint()
+
+    by_anchor = placed.select("text", "shard", "copies", F.explode("anchors").alias("anchor"))
+    holders = by_anchor.select("anchor", "shard").distinct()
+    visits = by_anchor.where("copies = 1").select("text", "anchor").join(holders, "anchor").select("text", "shard").distinct()
+    visits = visits.join(placed.select("text", "copies", "words", "size"), "text")
+    blocks = visits.groupBy("shard").agg(F.ceil(F.sum("size") / VISITOR_WORDS).alias("blocks"))
+    columns = ("shard", "block", "visitor", "text", "copies", "words")
+    guests = visits.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("text"), F.col("blocks"))).withColumn("visitor", F.lit(True))
+    hosts = placed.join(blocks, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("visitor", F.lit(False))
+    rows = hosts.select(*columns).union(guests.select(*columns)).repartition("shard", "block").sortWithinPartitions("shard", "block", "visitor")
+    found = rows.mapInPandas(_match(window), "text string, a long, b long")
+    whole = texts.where("copies > 1").select("text", F.lit(0).cast("long").alias("a"), F.col("size").alias("b"))
+    return spans.join(found.union(whole), "text").select("key", "doc_id", (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b"))
+
+
+def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Remove each word covered by ``window`` words in a row that also start elsewhere.
+
+    Words are what ASCII white space separates.  Takes ``doc_id`` and ``text``
+    and returns a row per row: ``doc_id``, the kept words as ``text``, joined by
+    one space, ``n_words`` and ``n_removed``.  All copies of a passage go,
+    within one document too; windows are judged on the texts as given.  Null
+    texts have no words.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    ranges = (repeated_ranges(rows, window).distinct().groupBy("key", "doc_id")
+              .agg(F.collect_list(F.col("a") * F.lit(1 << 32) + F.col("b")).alias("ranges")))
+
+    @F.pandas_udf("text string, n_words long, n_removed long")
+    def kept(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
+        out = []
+        for text, cuts in zip(texts, ranges):
+            words = text.split()
+            keep = np.ones(len(words), dtype=bool)
+            for cut in () if cuts is None else cuts:
+                keep[int(cut) >> 32:int(cut) & 0xFFFFFFFF] = False
+            left = words if keep.all() else [w for w, k in zip(words, keep) if k]
+            out.append((b" ".join(left).decode(), len(words), len(words) - len(left)))
+        return pd.DataFrame(out, columns=["text", "n_words", "n_removed"])
+
+    r = ranges.select("key", F.col("doc_id").alias("id"), "ranges")
+    joined = rows.join(r, (rows["key"] == r["key"]) & rows["doc_id"].eqNullSafe(r["id"]), "left")
+    return joined.select("doc_id", kept("text", "ranges").alias("k")).select("doc_id", "k.text", "k.n_words", "k.n_removed")
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, how many repeated passages take away, and a digest of the rest."""
+    left = remove_repeats(spark.read.parquet(f"{root}/documents.parquet"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
