@@ -19,6 +19,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,7 +34,7 @@ from strata.session import checkpoint_dir
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Distinct pieces that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class PieceEncoder:
@@ -80,6 +81,12 @@ class PieceEncoder:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer: str) -> PieceEncoder:
+    """The encoder of a Python worker, which the tasks that it runs one after the other share."""
+    return PieceEncoder(tokenizer)
+
+
 def _open(folder: str) -> tuple[pafs.FileSystem, str]:
     """The file system and path of a folder; Spark writes local ones as ``file:/path``."""
     return pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
@@ -99,7 +106,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
     fs.create_dir(path, recursive=True)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer)
+        encoder = encoder_of(tokenizer)
         fs, path = _open(folder)
         shard = TaskContext.get().partitionId()
         name = f"{shard:05d}-{uuid.uuid4().hex[:12]}"
