@@ -34,7 +34,8 @@ FILTER_BITS = 1 << 27
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
-    return pd.util.hash_array(np.array(words, dtype=object), categorize=False) >> np.uint64(1)
+    """A 32-bit number for each word; different windows get equal numbers about once in four billion near copies."""
+    return (pd.util.hash_array(np.array(words, dtype=object), categorize=False) >> np.uint64(32)).astype(np.uint32)
 
 
 def _slide(values: np.ndarray, width: int, best) -> np.ndarray:
@@ -118,7 +119,7 @@ def _match(window: int):
             for shard, block, visitor, text, copies, words in zip(*(batch[c] for c in ("shard", "block", "visitor", "text", "copies", "words"))):
                 if current != (shard, block):
                     current, automaton, own = (shard, block), SuffixAutomaton(), set()
-                numbers = np.frombuffer(words, dtype=np.int64).tolist()
+                numbers = np.frombuffer(words, dtype=np.uint32).tolist()
                 if visitor:
                     out += [(text, a, b) for a, b in automaton.repeats(numbers, window, 2 if text in own else 1)]
                 else:
@@ -138,9 +139,9 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     @F.pandas_udf("array<long>")
     def anchors_of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.unique(window_anchors(np.frombuffer(t, dtype=np.uint64), window)))
+        return texts.map(lambda t: np.unique(window_anchors(np.frombuffer(t, dtype=np.uint32), window)))
 
-    size = (F.octet_length("words") / 8).cast("long")
+    size = (F.octet_length("words") / 4).cast("long")
     texts = texts.withColumn("anchors", anchors_of("words")).withColumn("size", size).checkpoint()
 
     # Texts with the same least anchor are likely to be similar and share a shard, or several if they are too many.
@@ -149,7 +150,7 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     home = F.pmod(F.xxhash64(F.array_min("anchors")), F.lit(shards))
     parts = texts.groupBy(home.alias("home")).agg(F.ceil(F.sum("size") / SHARD_WORDS).alias("parts"))
     placed = texts.withColumn("home", home).join(parts, "home").withColumn(
-        "shard", F.col("home") * F.lit(1 << 20) + F.pmod(F.xxhash64("text"), F.col("parts"))).drop("home", "parts").checkpoint()
+        "shard", F.col("home") * F.lit(1 << 20) + F.pmod(F.xxhash64("text"), F.col("parts"))).drop("home", "parts")
 
     by_anchor = placed.select("text", "shard", "copies", F.explode("anchors").alias("anchor"))
     holders = by_anchor.select("anchor", "shard").distinct()
