@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import col_
 
-INT_TEXT = r"^ *-?[0-9]+ *$"
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT_DATE_TEXT = r"^[0-9]{8}$"
+INT_TEXT = r"^ *-?[0-9]+ *\z"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COMPACT_DATE_TEXT = r"^[0-9]{8}\z"
 
 # Value classes for type inference, tried in this order after trimming spaces.
-SIGNED_INT = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_YMD_DASH = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-DATE_YMD_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
-DATE_MDY_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+SIGNED_INT = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+|[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_YMD_DASH = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+DATE_YMD_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
+DATE_MDY_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 
 def int_text(c: Column | str) -> Column:

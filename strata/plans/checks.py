@@ -80,7 +80,7 @@ def check_raw_due_date_of(raw_sales: DataFrame) -> DataFrame:
     19000101.  A zero is shown as NULL.
     """
     raw = F.col("sls_due_dt")
-    v = F.when(raw.rlike(r"^-?[0-9]+$"), raw.try_cast("int"))
+    v = F.when(raw.rlike(r"^-?[0-9]+\z"), raw.try_cast("int"))
     bad = (v <= 0) | (F.length(v.cast("string")) != 8) | (v > DUE_DATE_HIGH) | (v < DUE_DATE_LOW)
     return raw_sales.select(v.alias("sls_due_dt")).where(bad).select(F.nullif("sls_due_dt", F.lit(0)).alias("sls_due_dt"))
 

@@ -34,7 +34,7 @@ def product_cost_history_of(raw_products: DataFrame) -> DataFrame:
     typed = with_previous(typed, ["prd_key"], order, "prd_cost", "prev_cost")
     return typed.select(
         "prd_key", "prd_id", "prd_start_dt", "prd_end_dt", "prd_cost", "prev_cost",
-        (F.col("prd_cost") - F.col("prev_cost")).alias("cost_change"),
+        F.try_subtract("prd_cost", "prev_cost").alias("cost_change"),
     )
 
 

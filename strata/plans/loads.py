@@ -10,7 +10,7 @@ under the id are kept, the rest are rewritten in full.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from datetime import date
 
@@ -119,11 +119,19 @@ def load_silver_tables(
         return store.write_attempt(typed, root, name, load_id)
 
     # The six tables are independent: their jobs run concurrently, each into
-    # its own directory; commits are then logged one at a time.
+    # its own directory.  Each is logged here, one at a time, as soon as it is
+    # written, so a restart after a failure finds the tables that were finished.
     with ThreadPoolExecutor(max_workers=max(1, len(pending))) as pool:
-        written = dict(zip(pending, pool.map(write, pending)))
-    for name in pending:
-        done[name] = store.log_commit(spark, root, load_id, name, written[name])
+        writes = {pool.submit(write, name): name for name in pending}
+        failed = None
+        for finished in as_completed(writes):
+            name = writes[finished]
+            if finished.exception():
+                failed = failed or finished.exception()
+            else:
+                done[name] = store.log_commit(spark, root, load_id, name, finished.result())
+    if failed:
+        raise failed
     for name in wanted:
         catalog.point_table(spark, SILVER, name, done[name].location)
     names = [n for n in silver.SILVER_TABLES if n in done and (tables is None or n in tables)]

@@ -39,13 +39,24 @@ class Committed:
 
 
 def load_id_for(*parts: object, inputs: list[DataFrame] = ()) -> str:
-    """A deterministic load id from parameters and the files the inputs read."""
+    """A load id from parameters and the state of the files the inputs read.
+
+    Path, size and modification time of every file count, so an extract that is
+    replaced under its old name gives a new id.  They are summed up by Spark;
+    one row per input reaches the driver.  An input that reads no files has no
+    known state and gives a new id each time.
+    """
     h = hashlib.sha1()
     for p in parts:
         h.update(repr(p).encode())
     for df in inputs:
-        for f in sorted(df.inputFiles()):
-            h.update(f.encode())
+        try:
+            files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        except AnalysisException:
+            h.update(uuid.uuid4().bytes)
+            continue
+        state = F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)")
+        h.update(repr(tuple(files.agg(F.count("*"), F.sum(state)).first())).encode())
     return h.hexdigest()[:16]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -147,3 +148,40 @@ def test_command_line_runs_a_job(spark, capsys):
     out = tempfile.mkdtemp(prefix="cli-") + "/result"
     main(["sales_kpis", data_dir("sf0.001"), "--output", out])
     assert spark.read.parquet(out).count() == 1
+
+
+def test_replaced_extract_is_loaded_again(spark, scratch_dir):
+    """An extract replaced under the same name reaches silver on the next load."""
+    root = os.path.join(scratch_dir, "replaced")
+    for name in ("crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101", "erp_px_cat_g1v2"):
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet")).write.parquet(f"{root}/{name}.parquet")
+    before = {r.table_name: r.rows for r in loads.load_silver(spark, root).collect()}
+    sales = spark.read.parquet(os.path.join(data_dir("sf0.001"), "crm_sales_details.parquet")).limit(10)
+    sales.coalesce(1).write.mode("overwrite").parquet(f"{root}/crm_sales_details.parquet")
+    spark.catalog.refreshByPath(f"{root}/crm_sales_details.parquet")
+    after = {r.table_name: r.rows for r in loads.load_silver(spark, root).collect()}
+    assert before["crm_sales_details"] > 10 and after == before | {"crm_sales_details": 10}
+    assert spark.table("silver.crm_sales_details").count() == 10
+
+
+def test_finished_tables_survive_a_failed_load(spark, scratch_dir, monkeypatch):
+    """When one table fails, the others are logged and a restart writes only the failed one."""
+    raw = read_extracts(spark, data_dir("sf0.001"))
+    real = loads.silver.cleanse
+
+    def failing(name, df, as_of):
+        if name == "erp_px_cat_g1v2":
+            raise RuntimeError("stopped")
+        return real(name, df, as_of)
+
+    monkeypatch.setattr(loads.silver, "cleanse", failing)
+    warehouse = os.path.join(scratch_dir, "failed")
+    with pytest.raises(RuntimeError):
+        loads.load_silver_tables(spark, raw, warehouse, load_id="stopped-load")
+    monkeypatch.undo()
+    root = loads.db_root(warehouse, loads.SILVER)
+    first = store.committed_tables(spark, root, "stopped-load")
+    assert len(first) == 5
+    loads.load_silver_tables(spark, raw, warehouse, load_id="stopped-load")
+    second = store.committed_tables(spark, root, "stopped-load")
+    assert len(second) == 6 and all(second[n] == c for n, c in first.items())
