@@ -29,7 +29,7 @@ def bitmaps(numbers: DataFrame) -> DataFrame:
     return numbers.groupBy(F.bitmap_bucket_number("n").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("n")).alias("bits"))
 
 
-def _is_set(bits: Column, n: Column) -> Column:
+def is_set(bits: Column, n: Column) -> Column:
     """Whether a number's bit is set in the bitmap of its bucket; a missing bitmap has no bits."""
     position = F.bitmap_bit_position(n)
     byte = F.conv(F.hex(F.substring(bits, (position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
@@ -53,11 +53,11 @@ def exact_duplicates(docs: DataFrame, hash_all: bool = False) -> DataFrame:
     lengths = F.broadcast(bitmaps(sizes.groupBy("n").count().where("count > 1")))  # 4 KB for every 32768 bytes of the longest text
 
     same_length = (sizes.withColumn("bucket", F.bitmap_bucket_number("n")).join(lengths, "bucket")
-                   .where(_is_set(F.col("bits"), F.col("n"))))
+                   .where(is_set(F.col("bits"), F.col("n"))))
     heads = F.broadcast(bitmaps(same_length.groupBy("head").count().where("count > 1").select(F.col("head").alias("n"))))
 
     own = docs.select("doc_id", text.alias("text"), head.alias("head"), F.bitmap_bucket_number(head).alias("bucket"))
-    open_ = own.join(heads, "bucket", "left").withColumn("open", _is_set(F.col("bits"), F.col("head")))
+    open_ = own.join(heads, "bucket", "left").withColumn("open", is_set(F.col("bits"), F.col("head")))
     digest = F.sha2("text", 256)
     hashed = open_.select("doc_id", F.when(F.lit(hash_all) | F.col("open"), digest).alias("text_sha256"), "open",
                           F.monotonically_increasing_id().alias("row")).checkpoint()

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, Filter, In, InputPartition
 
+from strata.llm.exact_dedup import FILTER_BITS, bitmaps, is_set
 from strata.session import checkpoint_dir
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -52,8 +53,14 @@ def write_warc(pages: DataFrame, folder: str, date: str = "2025-01-01T00:00:00Z"
     """
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", base32_sha1(F.col("html").cast("binary"))).withColumn("size", F.octet_length("html"))
-    firsts = pages.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
-    known = pages.join(firsts, "digest", "left")
+    # Only pages whose digest may repeat are shuffled to meet their first one; a bitmap of fixed size tells which.
+    number = F.pmod(F.xxhash64("digest"), F.lit(FILTER_BITS))
+    pages = pages.withColumn("number", number).withColumn("bucket", F.bitmap_bucket_number("number"))
+    firsts = pages.where(F.col("size") >= min_revisit_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    marked = pages.join(F.broadcast(bitmaps(firsts.select(number.alias("n")))), "bucket", "left").withColumn("again", is_set(F.col("bits"), F.col("number")))
+    columns = ("page_id", "url", "html", "digest", "size")
+    known = (marked.where("again").select(*columns).join(firsts.select("digest", "first"), "digest", "left").select(*columns, "first")
+             .union(marked.where("not again").select(*columns, F.lit(None).alias("first"))))
     revisit = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False))
     line = lambda name, value: F.coalesce(F.concat(F.lit(f"{name}: "), value, F.lit("\r\n")), F.lit(""))
     urn = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
