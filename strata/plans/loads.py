@@ -10,6 +10,7 @@ under the id are kept, the rest are rewritten in full.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from datetime import date
@@ -270,12 +271,11 @@ def write_sales_by_month(
     Returns rows per order month, read back from the written table.
     """
     root = db_root(warehouse, SILVER)
-    load_id = store.load_id_for("by_month", inputs=[sales])
-    done = store.committed_tables(spark, root, load_id).get(table)
+    load_id = uuid.uuid4().hex[:16]
     by_month = with_order_month(sales)
     # A few writers per month (salted: recent months are the largest), not one file per task and month.
     clustered = by_month.repartition("order_month", F.pmod(F.xxhash64(*sales.columns), F.lit(4)))
-    done = done or store.write_committed(clustered, root, table, load_id, partition_by=["order_month"])
+    done = store.write_committed(clustered, root, table, load_id, partition_by=["order_month"])
     catalog.point_table(spark, SILVER, table, done.location, partitioned=True)
     return spark.table(f"{SILVER}.{table}").groupBy("order_month").agg(F.count(F.lit(1)).alias("rows"))
 
