@@ -33,16 +33,40 @@ from strata.session import checkpoint_dir
 #: White space of the Unicode standard; tokenizers never join what is on either side of its start.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: In longer runs of white space, what a tokenizer joins depends on the whole run.
+LONG_GAP = re.compile(r"\s\s\s")
+#: Marks after a word that are encoded apart from it.
+MARKS = ".,;:!?#$%&*"
 #: Distinct pieces that a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
 
+def split_pieces(text: str, special: list[str]) -> list[str]:
+    """Cut a text before its words' white space, where no token of a byte-level tokenizer can span.
+
+    ``special`` are the tokens that a tokenizer finds before it splits at white space.
+    """
+    if "\0" in text or text[-1:].isspace() or LONG_GAP.search(text) or any(s in text for s in special):
+        return PIECE.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+
+
+def split_marks(piece: str) -> tuple[str, str, str]:
+    """A piece as line break, word and the marks after it, each with tokens of its own."""
+    start = piece[:1] if piece[:1] == "\n" and not piece[1:2].isspace() else ""
+    word = piece[len(start):].rstrip(MARKS)
+    if not word[-1:].isalnum():
+        word = piece[len(start):]
+    return start, word, piece[len(start) + len(word):]
+
+
 class PieceEncoder:
     """Encodes texts with a tokenizer that splits at white space, each distinct piece once.
 
     A piece is a word with the white space before it.  Byte-level tokenizers
-    with the usual split pattern never merge over its start, so the ids of a
-    text are those of its pieces, in order.
+    with the usual split pattern never merge over its start, nor between a
+    word's last letter and the marks behind it, so the ids of a text are those
+    of its pieces, in order.
     """
 
     def __init__(self, path: str):
@@ -51,33 +75,39 @@ class PieceEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.size = self.tokenizer.get_vocab_size()
         self.type = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
         self.newline = self._ids("\n")
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type)
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.type)
 
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        # Most new pieces are encoded together, on lines of their own: one long text is far cheaper than many short ones.
-        plain = [p for p in pieces if "\n" not in p and not p[:2].isspace() and not p.isspace()]
+    def _learn(self, pieces: set[str]) -> None:
+        parts = {p: split_marks(p) for p in pieces}
+        new = list(set().union(*parts.values()).difference(self.known))
+        # Most new parts are encoded together, on lines of their own: one long text is far cheaper than many short ones.
+        plain = [p for p in new if p and "\n" not in p and not p[:2].isspace() and not p.isspace()]
         ids = self._ids("\n".join(plain))
         ends = np.flatnonzero(ids == self.newline[0]) if len(self.newline) == 1 else []
         if len(ends) == len(plain) - 1:
-            starts, ends = [0, *(ends + 1)], [*ends, len(ids)]
-            self.known.update(zip(plain, (ids[a:b].tobytes() for a, b in zip(starts, ends))))
-        for p in pieces:
+            data, width = ids.tobytes(), self.type.itemsize
+            starts, ends = [0, *((ends + 1) * width).tolist()], [*(ends * width).tolist(), len(data)]
+            self.known.update(zip(plain, (data[a:b] for a, b in zip(starts, ends))))
+        for p in new:
             if p not in self.known:
                 self.known[p] = self._ids(p).tobytes()
+        for p, (start, word, marks) in parts.items():
+            self.known[p] = self.known[start] + self.known[word] + self.known[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [PIECE.findall(t) for t in texts]
-        if new := set().union(*split).difference(self.known):
-            self._learn(list(new))
-            if missing := set().union(*split).difference(self.known):
-                self._learn(list(missing))
+        split = [split_pieces(t, self.special) for t in texts]
+        distinct = set().union(*split)
+        if new := distinct.difference(self.known):
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+                new = distinct
+            self._learn(new)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 

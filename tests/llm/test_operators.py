@@ -179,7 +179,7 @@ def test_pieces_encode_like_whole_texts():
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(3)
-    parts = ["a", " ", "  ", "\n", "\t", "é", "'s", "Hello", "12", "<|endoftext|>", "\x85", "　", "!", "\x1c", "\r\n", "\xa0"]
+    parts = ["a", " ", "  ", "\n", "\t", "é", "'s", "Hello", "12", "<|endoftext|>", "\x85", "　", "!", "\x1c", "\r\n", "\xa0", "\0", ".", "%,"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(3000)]
     encoder, tokenizer = token_files.PieceEncoder(path), Tokenizer.from_file(path)
     for text, ids in zip(texts, encoder.encode(texts)):
