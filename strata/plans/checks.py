@@ -19,7 +19,6 @@ from strata.functions.text import is_padded
 from strata.operators.lookup import left_lookup
 from strata.operators.quality import distinct_values, padded_rows, repeated_keys, union_all, violation_count
 from strata.plans import gold
-from strata.plans.gold import with_gold_sql
 from strata.plans.silver import SALES_COLUMNS, _sql_int, silver_table, with_silver_sql
 from strata.sources.extracts import read_extract
 from strata.sources.schema import CUSTOMER_SCHEMA, conform
@@ -589,22 +588,6 @@ SELECT * FROM silver_erp_px_cat_g1v2
 WHERE cat <> trim(cat, ' ') OR subcat <> trim(subcat, ' ') OR maintenance <> trim(maintenance, ' ')
 """)
 PROFILE_MAINTENANCE_SQL = with_silver_sql("SELECT DISTINCT maintenance FROM silver_erp_px_cat_g1v2")
-CHECK_CUSTOMER_KEY_UNIQUE_SQL = with_gold_sql(
-    "SELECT customer_key, count(*) AS duplicate_count FROM gold_dim_customers GROUP BY 1 HAVING count(*) > 1"
-)
-CHECK_PRODUCT_KEY_UNIQUE_SQL = with_gold_sql(
-    "SELECT product_key, count(*) AS duplicate_count FROM gold_dim_products GROUP BY 1 HAVING count(*) > 1"
-)
-CHECK_FACT_ORPHANS_SQL = with_gold_sql("""
-SELECT f.*, c.customer_key AS c_customer_key, c.customer_id, c.customer_number, c.first_name, c.last_name, c.country,
-       c.marital_status, c.gender, c.birthdate, c.create_date, p.product_key AS p_product_key, p.product_id,
-       p.product_number, p.product_name, p.category_id, p.category, p.subcategory, p.maintenance, p.cost,
-       p.product_line, p.start_date
-FROM gold_fact_sales f
-LEFT JOIN gold_dim_customers c ON c.customer_key = f.customer_key
-LEFT JOIN gold_dim_products p ON p.product_key = f.product_key
-WHERE c.customer_key IS NULL OR p.product_key IS NULL
-""")
 CHECK_ERP_KEY_UNIQUE_SQL = with_silver_sql("""
 SELECT 'erp_cust_az12' AS table_name, cid AS key_value, count(*) AS row_count FROM silver_erp_cust_az12
 GROUP BY cid HAVING count(*) > 1
@@ -658,9 +641,6 @@ CHECK_SQL = {
     "profile_country": PROFILE_COUNTRY_SQL,
     "check_category_padding": CHECK_CATEGORY_PADDING_SQL,
     "profile_maintenance": PROFILE_MAINTENANCE_SQL,
-    "check_customer_key_unique": CHECK_CUSTOMER_KEY_UNIQUE_SQL,
-    "check_product_key_unique": CHECK_PRODUCT_KEY_UNIQUE_SQL,
-    "check_fact_orphans": CHECK_FACT_ORPHANS_SQL,
     "check_erp_key_unique": CHECK_ERP_KEY_UNIQUE_SQL,
     "check_gender_conflicts": CHECK_GENDER_CONFLICTS_SQL,
     "check_sales_orphans": CHECK_SALES_ORPHANS_SQL,
@@ -688,17 +668,10 @@ def _suite_sql(checks: list[tuple[str, str]]) -> str:
 
 
 SILVER_QUALITY_SUITE_SQL = _suite_sql(SILVER_CHECKS)
-GOLD_QUALITY_SUITE_SQL = _suite_sql(GOLD_CHECKS)
 
 
-# The refresh returns the union of both suites with the layer of each check.
-REFRESH_WAREHOUSE_SQL = f"""
-SELECT check_id, 'silver' AS layer, violations FROM ({SILVER_QUALITY_SUITE_SQL})
-UNION ALL
-SELECT check_id, 'gold' AS layer, violations FROM ({GOLD_QUALITY_SUITE_SQL})
-"""
-
-CHECK_FACT_MULTIPLICATION_SQL = with_gold_sql("""
+# Reads the star's dimensions as gold_dim_products and gold_dim_customers.
+CHECK_FACT_MULTIPLICATION_SQL = with_silver_sql("""
 SELECT 'dim_products' AS dimension, d.key_value, d.matches, l.lines
 FROM (SELECT product_number AS key_value, count(*) AS matches FROM gold_dim_products
       WHERE product_number IS NOT NULL GROUP BY 1 HAVING count(*) > 1) d

@@ -446,13 +446,14 @@ LOAD_SILVER_SQL = "\nUNION ALL\n".join(
     for name in silver.SILVER_TABLES
 )
 
-LOAD_GOLD_SQL = gold.with_gold_sql("""
+# The next two also read the star's tables as gold_<relation>.
+LOAD_GOLD_SQL = silver.with_silver_sql("""
 SELECT 'dim_customers' AS relation, (SELECT count(*) FROM gold_dim_customers) AS rows
 UNION ALL SELECT 'dim_products', (SELECT count(*) FROM gold_dim_products)
 UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM gold_fact_sales)
 """)
 
-RECONCILE_LAYER_COUNTS_SQL = gold.with_gold_sql("""
+RECONCILE_LAYER_COUNTS_SQL = silver.with_silver_sql("""
 SELECT 'customers' AS entity, (SELECT count(*) FROM crm_cust_info) AS raw_rows,
        (SELECT count(*) FROM silver_crm_cust_info) AS silver_rows, (SELECT count(*) FROM gold_dim_customers) AS gold_rows
 UNION ALL

@@ -21,7 +21,7 @@ from strata.operators.keys import rank_of_values
 from strata.operators.lookup import left_lookup
 from strata.operators.ordering import asc, desc
 from strata.plans import gold
-from strata.plans.gold import Star, star_from_raw, with_gold_sql
+from strata.plans.gold import Star, star_from_raw
 from strata.plans.silver import silver_table, with_silver_sql
 from strata.session import checkpoint_dir
 
@@ -549,18 +549,19 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the reports, over the gold reference SQL.
+# Reference SQL (DuckDB) for the reports, over the star's tables as gold_dim_customers,
+# gold_dim_products and gold_fact_sales.
 
 
-SALES_BY_CUSTOMER_SQL = with_gold_sql("""
+SALES_BY_CUSTOMER_SQL = """
 SELECT f.customer_key, c.customer_id, c.first_name, c.last_name, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
        count(*) AS order_lines, count(DISTINCT f.order_number) AS orders
 FROM gold_fact_sales f JOIN gold_dim_customers c ON f.customer_key = c.customer_key
 WHERE f.customer_key IS NOT NULL
 GROUP BY f.customer_key, c.customer_id, c.first_name, c.last_name
-""")
+"""
 
-REPORT_CUSTOMERS_SQL = with_gold_sql("""
+REPORT_CUSTOMERS_SQL = """
 SELECT c.customer_key, c.customer_number, c.country,
        CAST(year(DATE '2025-01-01') - year(c.birthdate)
             - CASE WHEN 101 < 100 * month(c.birthdate) + day(c.birthdate) THEN 1 ELSE 0 END AS INTEGER) AS age,
@@ -572,16 +573,16 @@ SELECT c.customer_key, c.customer_number, c.country,
             THEN coalesce(sum(f.sales_amount), 0) / count(DISTINCT f.order_number) END AS avg_order_value
 FROM gold_dim_customers c LEFT JOIN gold_fact_sales f ON f.customer_key = c.customer_key
 GROUP BY c.customer_key, c.customer_number, c.country, c.birthdate
-""")
+"""
 
-REPORT_SALES_MONTHLY_SQL = with_gold_sql("""
+REPORT_SALES_MONTHLY_SQL = """
 SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
        CAST(sum(quantity) AS BIGINT) AS total_quantity, count(DISTINCT order_number) AS orders, count(*) AS lines,
        count(DISTINCT customer_key) AS customers
 FROM gold_fact_sales WHERE order_date IS NOT NULL GROUP BY 1
-""")
+"""
 
-SALES_KPIS_SQL = with_gold_sql("""
+SALES_KPIS_SQL = """
 SELECT CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS BIGINT) AS total_quantity,
        count(*) AS lines, count(DISTINCT order_number) AS orders, count(DISTINCT customer_key) AS customers,
        count(DISTINCT product_key) AS products,
@@ -589,27 +590,27 @@ SELECT CAST(sum(sales_amount) AS BIGINT) AS total_sales, CAST(sum(quantity) AS B
          AS avg_order_value,
        avg(price) AS avg_price
 FROM gold_fact_sales
-""")
+"""
 
-TOP_CUSTOMERS_SQL = with_gold_sql("""
+TOP_CUSTOMERS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY t.total_sales DESC, t.customer_key) AS INTEGER) AS rank, t.customer_key,
        c.customer_number, c.first_name, c.last_name, t.total_sales
 FROM (SELECT customer_key, CAST(sum(sales_amount) AS BIGINT) AS total_sales FROM gold_fact_sales
       WHERE customer_key IS NOT NULL GROUP BY 1 HAVING sum(sales_amount) IS NOT NULL) t
 JOIN gold_dim_customers c ON c.customer_key = t.customer_key
 ORDER BY rank LIMIT 10
-""")
+"""
 
-TOP_PRODUCTS_SQL = with_gold_sql("""
+TOP_PRODUCTS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY t.total_sales DESC, t.product_key) AS INTEGER) AS rank, t.product_key,
        p.product_number, p.product_name, p.category, t.total_sales
 FROM (SELECT product_key, CAST(sum(sales_amount) AS BIGINT) AS total_sales FROM gold_fact_sales
       WHERE product_key IS NOT NULL GROUP BY 1 HAVING sum(sales_amount) IS NOT NULL) t
 JOIN gold_dim_products p ON p.product_key = t.product_key
 ORDER BY rank LIMIT 10
-""")
+"""
 
-TOP_PRODUCTS_PER_CATEGORY_SQL = with_gold_sql("""
+TOP_PRODUCTS_PER_CATEGORY_SQL = """
 SELECT category, CAST(rank AS INTEGER) AS rank, product_key, product_name, total_sales FROM (
   SELECT p.category, row_number() OVER (PARTITION BY p.category ORDER BY t.total_sales DESC, t.product_key) AS rank,
          t.product_key, p.product_name, t.total_sales
@@ -618,30 +619,30 @@ SELECT category, CAST(rank AS INTEGER) AS rank, product_key, product_name, total
   JOIN gold_dim_products p ON p.product_key = t.product_key
   WHERE p.category IS NOT NULL
 ) WHERE rank <= 3
-""")
+"""
 
-SALES_BY_COUNTRY_SQL = with_gold_sql("""
+SALES_BY_COUNTRY_SQL = """
 SELECT c.country, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales, count(DISTINCT f.order_number) AS orders,
        count(DISTINCT f.customer_key) AS customers
 FROM gold_fact_sales f LEFT JOIN gold_dim_customers c ON f.customer_key = c.customer_key
 GROUP BY c.country
-""")
+"""
 
-SALES_BY_CATEGORY_SQL = with_gold_sql("""
+SALES_BY_CATEGORY_SQL = """
 SELECT p.category, p.subcategory, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
        CAST(sum(f.quantity) AS BIGINT) AS total_quantity, count(*) AS lines
 FROM gold_fact_sales f LEFT JOIN gold_dim_products p ON f.product_key = p.product_key
 GROUP BY p.category, p.subcategory
-""")
+"""
 
-SALES_BY_PRODUCT_LINE_SQL = with_gold_sql("""
+SALES_BY_PRODUCT_LINE_SQL = """
 SELECT p.product_line, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
        CAST(sum(f.quantity) AS BIGINT) AS total_quantity, count(*) AS lines, avg(f.price) AS avg_price
 FROM gold_fact_sales f LEFT JOIN gold_dim_products p ON f.product_key = p.product_key
 GROUP BY p.product_line
-""")
+"""
 
-RUNNING_SALES_BY_COUNTRY_SQL = with_gold_sql("""
+RUNNING_SALES_BY_COUNTRY_SQL = """
 SELECT country, month, month_sales,
        CAST(sum(month_sales) OVER (PARTITION BY country ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
             AS BIGINT) AS running_sales
@@ -651,10 +652,10 @@ FROM (
   FROM gold_fact_sales f LEFT JOIN gold_dim_customers c ON f.customer_key = c.customer_key
   WHERE f.order_date IS NOT NULL GROUP BY 1, 2
 )
-""")
+"""
 
-YOY_SALES_GROWTH_SQL = with_gold_sql("""
-, yearly AS (
+YOY_SALES_GROWTH_SQL = """
+WITH yearly AS (
   SELECT p.category, CAST(year(f.order_date) AS INTEGER) AS year,
          CAST(coalesce(sum(f.sales_amount), 0) AS BIGINT) AS year_sales
   FROM gold_fact_sales f LEFT JOIN gold_dim_products p ON f.product_key = p.product_key
@@ -663,17 +664,17 @@ YOY_SALES_GROWTH_SQL = with_gold_sql("""
 SELECT y.category, y.year, y.year_sales, p.year_sales AS prev_year_sales,
        CASE WHEN p.year_sales <> 0 THEN y.year_sales / p.year_sales - 1 END AS growth
 FROM yearly y LEFT JOIN yearly p ON y.category IS NOT DISTINCT FROM p.category AND p.year = y.year - 1
-""")
+"""
 
-CUSTOMER_ORDER_FREQUENCY_SQL = with_gold_sql("""
+CUSTOMER_ORDER_FREQUENCY_SQL = """
 SELECT orders_per_customer, count(*) AS customers FROM (
   SELECT customer_key, count(DISTINCT order_number) AS orders_per_customer FROM gold_fact_sales
   WHERE customer_key IS NOT NULL GROUP BY 1
 ) GROUP BY 1
-""")
+"""
 
-CUSTOMER_COHORT_RETENTION_SQL = with_gold_sql("""
-, active AS (
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH active AS (
   SELECT DISTINCT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS month FROM gold_fact_sales
   WHERE customer_key IS NOT NULL AND order_date IS NOT NULL
 ), cohorts AS (SELECT customer_key, min(month) AS cohort_month FROM active GROUP BY 1),
@@ -684,10 +685,10 @@ SELECT c.cohort_month,
        count(*) AS active_customers, s.cohort_size
 FROM active a JOIN cohorts c USING (customer_key) JOIN sizes s USING (cohort_month)
 GROUP BY 1, 2, s.cohort_size
-""")
+"""
 
-CUSTOMER_RFM_SEGMENTS_SQL = with_gold_sql("""
-, m AS (
+CUSTOMER_RFM_SEGMENTS_SQL = """
+WITH m AS (
   SELECT customer_key, CAST(DATE '2025-01-01' - max(order_date) AS INTEGER) AS recency_days,
          count(DISTINCT order_number) AS frequency, CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS monetary
   FROM gold_fact_sales WHERE customer_key IS NOT NULL AND order_date IS NOT NULL GROUP BY 1
@@ -697,9 +698,9 @@ SELECT customer_key, recency_days, frequency, monetary,
        CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency) - 1) / n) AS INTEGER) AS f_score,
        CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary) - 1) / n) AS INTEGER) AS m_score
 FROM m, n
-""")
+"""
 
-CUSTOMER_AGE_GENDER_MIX_SQL = with_gold_sql("""
+CUSTOMER_AGE_GENDER_MIX_SQL = """
 SELECT CASE WHEN age IS NULL THEN 'unknown' WHEN age <= 24 THEN 'under 25' WHEN age <= 34 THEN '25-34'
             WHEN age <= 44 THEN '35-44' WHEN age <= 54 THEN '45-54' WHEN age <= 64 THEN '55-64' ELSE '65+' END
          AS age_band, gender, count(*) AS customers
@@ -707,7 +708,7 @@ FROM (SELECT gender, year(DATE '2025-01-01') - year(birthdate)
              - CASE WHEN 101 < 100 * month(birthdate) + day(birthdate) THEN 1 ELSE 0 END AS age
       FROM gold_dim_customers)
 GROUP BY 1, 2
-""")
+"""
 
 ORDER_SUMMARY_SQL = with_silver_sql("""
 SELECT sls_ord_num AS order_number, count(*) AS lines, CAST(sum(sls_quantity) AS BIGINT) AS total_quantity,
@@ -729,9 +730,9 @@ SELECT sls_ord_num AS order_number, count(*) AS late_lines, CAST(max(sls_ship_dt
 FROM silver_crm_sales_details WHERE sls_ship_dt > sls_due_dt GROUP BY 1
 """)
 
-SALES_BY_MONTH_AND_CATEGORY_SQL = with_gold_sql("""
+SALES_BY_MONTH_AND_CATEGORY_SQL = """
 SELECT CAST(date_trunc('month', f.order_date) AS DATE) AS month, p.category, CAST(sum(f.sales_amount) AS BIGINT) AS total_sales,
        CAST(sum(f.quantity) AS BIGINT) AS total_quantity, count(*) AS lines
 FROM gold_fact_sales f LEFT JOIN gold_dim_products p ON f.product_key = p.product_key
 WHERE f.order_date IS NOT NULL GROUP BY 1, 2
-""")
+"""

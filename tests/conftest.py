@@ -64,6 +64,14 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_with_star(folder: str, star) -> duckdb.DuckDBPyConnection:
+    """``duck`` with the three relations of ``star`` as gold_<relation> tables."""
+    con = duck(folder)
+    for name in ("dim_customers", "dim_products", "fact_sales"):
+        con.register(f"gold_{name}", getattr(star, name).toArrow())
+    return con
+
+
 def _norm(v):
     if v is None:
         return None

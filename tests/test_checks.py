@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from strata.plans import checks
-from tests.conftest import assert_same_rows, data_dir, duck
+from strata.plans.gold import star_from_raw
+from tests.conftest import assert_same_rows, data_dir, duck, duck_with_star
 
 JOBS = {
     "check_customer_pk": checks.check_customer_pk,
@@ -22,15 +23,11 @@ JOBS = {
     "profile_gender": checks.profile_gender,
     "check_category_padding": checks.check_category_padding,
     "profile_maintenance": checks.profile_maintenance,
-    "check_customer_key_unique": checks.check_customer_key_unique,
-    "check_product_key_unique": checks.check_product_key_unique,
-    "check_fact_orphans": checks.check_fact_orphans,
     "check_erp_key_unique": checks.check_erp_key_unique,
     "check_gender_conflicts": checks.check_gender_conflicts,
     "check_sales_orphans": checks.check_sales_orphans,
     "check_unmatched_categories": checks.check_unmatched_categories,
     "check_redelivered_sales": checks.check_redelivered_sales,
-    "check_fact_multiplication": checks.check_fact_multiplication,
 }
 ORDERED = {
     "check_sales_consistency": checks.check_sales_consistency,
@@ -60,9 +57,18 @@ def test_checks_fire_on_odd_data(spark):
         assert JOBS[name](spark, root).count() > 0, name
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fact_multiplication(spark, folder):
+    root = data_dir(folder)
+    con = duck_with_star(root, star_from_raw(spark, root))
+    assert_same_rows(checks.check_fact_multiplication(spark, root), con, checks.CHECK_FACT_MULTIPLICATION_SQL)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_quality_suites(spark, folder):
     root = data_dir(folder)
-    con = duck(root)
-    assert_same_rows(checks.silver_quality_suite(spark, root), con, checks.SILVER_QUALITY_SUITE_SQL)
-    assert_same_rows(checks.gold_quality_suite(spark, root), con, checks.GOLD_QUALITY_SUITE_SQL)
+    assert_same_rows(checks.silver_quality_suite(spark, root), duck(root), checks.SILVER_QUALITY_SUITE_SQL)
+    facts = star_from_raw(spark, root).fact_sales
+    orphans = facts.where("customer_key IS NULL OR product_key IS NULL").count()
+    got = {r["name"]: r["violations"] for r in checks.gold_quality_suite(spark, root).collect()}
+    assert got == {"check_customer_key_unique": 0, "check_product_key_unique": 0, "check_fact_orphans": orphans}

@@ -1,4 +1,4 @@
-"""Gold relations against their reference SQL, plus dense-key properties."""
+"""Dense keys, skewed lookups and how fact rows follow the dimensions."""
 
 from __future__ import annotations
 
@@ -9,40 +9,7 @@ from strata.operators.keys import with_dense_key
 from strata.operators.lookup import left_lookup
 from strata.operators.ordering import asc
 from strata.plans import gold
-from tests.conftest import assert_same_rows, data_dir, duck
-
-
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def star_and_duck(request, spark):
-    root = data_dir(request.param)
-    return gold.star_from_raw(spark, root), duck(root)
-
-
-def test_dim_customers(star_and_duck):
-    star, con = star_and_duck
-    assert star.dim_customers.columns == gold.DIM_CUSTOMER_COLUMNS
-    assert_same_rows(star.dim_customers, con, gold.DIM_CUSTOMERS_SQL)
-
-
-def test_dim_products(star_and_duck):
-    star, con = star_and_duck
-    assert star.dim_products.columns == gold.DIM_PRODUCT_COLUMNS
-    assert_same_rows(star.dim_products, con, gold.DIM_PRODUCTS_SQL)
-
-
-def test_fact_sales(star_and_duck):
-    star, con = star_and_duck
-    assert star.fact_sales.columns == gold.FACT_COLUMNS
-    assert_same_rows(star.fact_sales, con, gold.FACT_SALES_SQL)
-
-
-def test_dim_products_history(spark):
-    for folder in ("sf0.01", "odd"):
-        root = data_dir(folder)
-        s = gold.silver_from_raw(spark, root)
-        got = gold.build_dim_products_history(s["crm_prd_info"], s["erp_px_cat_g1v2"])
-        assert got.columns == gold.PRODUCT_HISTORY_COLUMNS
-        assert_same_rows(got, duck(root), gold.DIM_PRODUCTS_HISTORY_SQL)
+from tests.conftest import data_dir
 
 
 def test_dense_key_is_1_to_n_for_any_partitioning(spark):

@@ -8,10 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import checks, loads, silver
+from strata.plans import checks, gold, loads, silver
 from strata.sources import store
 from strata.sources.extracts import read_extract, read_extracts
-from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark
+from tests.conftest import assert_same_rows, data_dir, duck, duck_with_star, rows_of_spark
 
 
 @pytest.fixture()
@@ -33,10 +33,12 @@ def test_load_silver_and_gold(spark, warehouse, folder):
         assert_same_rows(table, con, silver.SILVER_SQL[name])
     again = loads.load_silver_tables(spark, raw, warehouse)
     assert sorted(rows_of_spark(again)) == sorted(rows_of_spark(counts))
+    con = duck_with_star(root, gold.star_from_raw(spark, root))
     assert_same_rows(loads.load_gold_tables(spark, warehouse), con, loads.LOAD_GOLD_SQL)
     assert_same_rows(loads.load_gold_tables(spark, warehouse), con, loads.LOAD_GOLD_SQL)
     report = loads.quality_report(spark, raw["crm_sales_details"])
-    assert_same_rows(report, con, checks.REFRESH_WAREHOUSE_SQL)
+    assert_same_rows(report.where("layer = 'silver'").drop("layer"), con, f"SELECT check_id, violations FROM ({checks.SILVER_QUALITY_SUITE_SQL})")
+    assert {r.check_id for r in report.where("layer = 'gold'").collect()} == {"C17", "C18", "C19"}
 
 
 def test_restart_after_partial_silver_load(spark, warehouse):

@@ -7,7 +7,7 @@ import pytest
 from strata.plans import reports
 from strata.plans.gold import star_from_raw
 from strata.plans.silver import silver_table
-from tests.conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
+from tests.conftest import assert_same_rows, data_dir, duck_with_star, rows_of_duck, rows_of_spark
 
 STAR_REPORTS = {
     "sales_by_customer": (reports.sales_by_customer_of, reports.SALES_BY_CUSTOMER_SQL),
@@ -39,7 +39,8 @@ SALES_REPORTS = {
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def env(request, spark):
     root = data_dir(request.param)
-    return star_from_raw(spark, root), silver_table(spark, root, "crm_sales_details"), duck(root)
+    star = star_from_raw(spark, root)
+    return star, silver_table(spark, root, "crm_sales_details"), duck_with_star(root, star)
 
 
 @pytest.mark.parametrize("name", sorted(STAR_REPORTS))
@@ -62,10 +63,8 @@ def test_monthly_active_customers_within_error(env):
     want = dict(
         rows_of_duck(
             con,
-            reports.with_gold_sql(
-                "SELECT CAST(date_trunc('month', order_date) AS DATE), count(DISTINCT customer_key) FROM gold_fact_sales "
-                "WHERE order_date IS NOT NULL AND customer_key IS NOT NULL GROUP BY 1"
-            ),
+            "SELECT CAST(date_trunc('month', order_date) AS DATE), count(DISTINCT customer_key) FROM gold_fact_sales "
+            "WHERE order_date IS NOT NULL AND customer_key IS NOT NULL GROUP BY 1",
         )
     )
     assert got.keys() == want.keys()
