@@ -5,13 +5,14 @@ product can carry a large share of all lines).  A plain sort-merge join would
 send every line of such a key to one task.  ``left_lookup`` therefore
 
 1. broadcasts the right side when its size, measured first, is within
-   ``broadcast_rows`` rows and ``broadcast_bytes`` bytes (text columns are
-   measured exactly, other columns at their fixed width) - the left side is
-   then never shuffled at all;
+   ``broadcast_rows`` rows and ``broadcast_bytes`` bytes (text and nested
+   columns are measured, other columns count at their fixed width) - the left
+   side is then never shuffled at all;
 2. otherwise finds the left keys that hold more than ``1/hot_share`` of the
    left rows (at most ``hot_share`` keys, counted with a map-side combined
    aggregation), joins the rows of those keys against a broadcast of their
-   right-side matches, and joins the remaining rows with an ordinary
+   right-side matches (if these are within the same limits, else adaptive
+   execution splits the join), and joins the remaining rows with an ordinary
    shuffle join.
 
 Semantics are exactly those of ``left.join(right, on, "left")``: unmatched
@@ -32,10 +33,13 @@ _FIXED_WIDTH = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "f
 
 
 def measured_size(df: DataFrame) -> tuple[int, int]:
-    """(rows, bytes) of ``df`` in one job: text lengths summed, other types at fixed width."""
-    text = [f.name for f in df.schema.fields if f.dataType.typeName() in ("string", "binary")]
-    fixed = sum(_FIXED_WIDTH.get(f.dataType.typeName(), 8) for f in df.schema.fields if f.name not in text)
-    text_bytes = [F.coalesce(F.sum(F.octet_length(F.col(f"`{c}`"))), F.lit(0)) for c in text]
+    """(rows, bytes) of ``df`` in one job: lengths of texts and nested values summed, other types at fixed width."""
+    kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    nested = [c for c, kind in kinds.items() if kind in ("array", "map", "struct")]
+    text = [c for c, kind in kinds.items() if kind in ("string", "binary")]
+    fixed = sum(_FIXED_WIDTH.get(kind, 8) for c, kind in kinds.items() if c not in text)
+    values = [F.col(f"`{c}`") for c in text] + [F.to_json(F.struct(F.col(f"`{c}`"))) for c in nested]
+    text_bytes = [F.coalesce(F.sum(F.octet_length(v)), F.lit(0)) for v in values]
     total = F.lit(0)
     for t in text_bytes:
         total = total + t
@@ -86,6 +90,8 @@ def left_lookup(
     hot_left = left.where(is_hot)
     cold_left = left.where(~is_hot | F.col(left_key).isNull())
     hot_right = right.where(F.col(right_key).isin(hot))
-    hot_part = hot_left.join(F.broadcast(hot_right), on(hot_left, hot_right), "left")
+    rows, size = measured_size(hot_right)
+    matches = F.broadcast(hot_right) if rows <= DEFAULT_BROADCAST_ROWS and size <= DEFAULT_BROADCAST_BYTES else hot_right
+    hot_part = hot_left.join(matches, on(hot_left, hot_right), "left")
     cold_part = cold_left.join(right, on(cold_left, right), "left")
     return cold_part.unionByName(hot_part)

@@ -100,6 +100,19 @@ def test_csv_quotes(spark):
     assert names == {"id", "name"}
 
 
+def test_csv_odd_fields(spark):
+    # made-up lines: line breaks and text after a closing quote, quotes within a field, very long fields, an open quote
+    long = "q" * 200_000
+    rows = [(1, 1, "a,,"), (1, 2, '"x\ry","x\u0085y"'), (1, 3, '"ab"cd,1'), (1, 4, 'x"a,b"y,2'), (1, 5, f'"{long}",z'),
+            (1, 6, '"open,1'), (2, 1, 'k,"open,name'), (2, 2, "1,2,3")]
+    df = spark.createDataFrame(rows, "file_id bigint, line_no int, line string")
+    scan = landing.csv_scan(df).orderBy("ordinal").collect()
+    got = {(f, n): [r.value for r in scan if (r.file_id, r.line_no) == (f, n)] for f, n, _ in rows if n > 1}
+    assert got == {(1, 2): ["x\ry", "x\u0085y", None], (1, 3): ['"ab"cd', "1", None], (1, 4): ['x"a', 'b"y', "2"],
+                   (1, 5): [long, "z", None], (1, 6): ["open,1", None, None], (2, 2): ["1", "2"]}
+    assert {r.file_id: r.names for r in landing.headers(df).collect()} == {1: ["a", None, None], 2: ["k", "open,name"]}
+
+
 def py_date(t):
     for pat, order in ((r"(\d{4})-(\d{1,2})-(\d{1,2})", "ymd"), (r"(\d{4})/(\d{1,2})/(\d{1,2})", "ymd"),
                        (r"(\d{1,2})/(\d{1,2})/(\d{4})", "mdy")):
