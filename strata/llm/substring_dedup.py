@@ -7,7 +7,7 @@ this in proportion to the corpus:
 1. A window's anchor is its word group with the least hash.  Equal windows have
    equal anchors, so only stretches of windows whose anchors repeat can hold a
    repeated one.  Everything else is out after this step.
-2. Equal stretches are kept once with their number.  The stretches form the
+2. Equal stretches are kept once and known by a 64-bit number.  They form the
    reference, in shards of bounded size that keep similar ones together.
 3. A stretch is streamed only through the shards with one of its anchors.  A
    shard with many visitors is sent to several tasks.
@@ -111,58 +111,85 @@ def open_stretches(docs: DataFrame, bits: np.ndarray, window: int) -> DataFrame:
 
 
 def _match(window: int):
-    """Rows of a shard come together: first its texts (``visitor`` false), then those to stream through it."""
+    """Rows of a shard come together, its texts (``host``) first; those with ``visits`` are streamed through it once it is complete."""
     def matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, automaton, own = None, SuffixAutomaton(), set()
+        current, automaton = None, SuffixAutomaton()
+        own: list[tuple[int, bytes]] = []  # texts of the shard that wait until it is complete
+
+        def stream(text: int, words: bytes, times: int) -> list[tuple[int, int, int]]:
+            return [(text, a, b) for a, b in automaton.repeats(np.frombuffer(words, dtype=np.uint32).tolist(), window, times)]
+
         for batch in batches:
             out = []
-            for shard, block, visitor, text, copies, words in zip(*(batch[c] for c in ("shard", "block", "visitor", "text", "copies", "words"))):
+            for shard, block, host, visits, text, words in zip(*(batch[c] for c in ("shard", "block", "host", "visits", "text", "words"))):
+                if own and (current != (shard, block) or not host):
+                    out += [found for waiting in own for found in stream(*waiting, 2)]
+                    own = []
                 if current != (shard, block):
-                    current, automaton, own = (shard, block), SuffixAutomaton(), set()
-                numbers = np.frombuffer(words, dtype=np.uint32).tolist()
-                if visitor:
-                    out += [(text, a, b) for a, b in automaton.repeats(numbers, window, 2 if text in own else 1)]
-                else:
-                    automaton.add(numbers, copies)
-                    own.add(text)
+                    current, automaton = (shard, block), SuffixAutomaton()
+                if not host:
+                    out += stream(text, words, 1)
+                    continue
+                automaton.add(np.frombuffer(words, dtype=np.uint32).tolist())
+                if visits:
+                    own.append((text, words))
             yield pd.DataFrame(out, columns=["text", "a", "b"])
+        yield pd.DataFrame([found for waiting in own for found in stream(*waiting, 2)], columns=["text", "a", "b"])
 
     return matched
 
 
+def place_in_shards(texts: DataFrame, total: int) -> DataFrame:
+    """Give each text a ``shard``; texts with the same least anchor are likely to be similar and share one, or several if they are too many."""
+    home = F.pmod(F.xxhash64(F.array_min("anchors")), F.lit(max(1, -(-total // SHARD_WORDS))))
+    texts = texts.withColumn("home", home)
+    parts = texts.groupBy("home").agg(F.ceil(F.sum("size") / SHARD_WORDS).alias("parts"))
+    shard = F.col("home") * F.lit(1 << 20) + F.pmod(F.xxhash64("text"), F.col("parts"))
+    return texts.join(parts, "home").withColumn("shard", shard).drop("home", "parts")
+
+
+def plan_visits(placed: DataFrame) -> DataFrame:
+    """Which texts each shard is built of (``host``) and which are streamed through it (``visits``), by number only.
+
+    Texts that occur once visit every shard with one of their anchors.  Texts
+    that share no anchor with such a one take no part.
+    """
+    single = F.when(F.col("copies") == 1, F.col("size"))
+    anchors = placed.select("text", "shard", single.alias("single"), F.explode("anchors").alias("anchor"))
+    useful = anchors.groupBy("anchor").agg(F.count("*").alias("places"), F.count("single").alias("singles"))
+    shared = anchors.join(useful.where("places > 1 and singles > 0").select("anchor"), "anchor")
+    holders = shared.select("anchor", "shard").distinct()
+    visits = shared.where("single is not null").select("anchor", "text", F.col("single").alias("size")).join(holders, "anchor").select("text", "size", "shard").distinct()
+    blocks = visits.groupBy("shard").agg(F.ceil(F.sum("size") / VISITOR_WORDS).alias("blocks"))
+    guests = visits.join(blocks, "shard").select(
+        "text", "shard", F.pmod(F.xxhash64("text"), F.col("blocks")).alias("block"), F.lit(False).alias("host"), F.lit(True).alias("visits"))
+    hosts = shared.select("text", "shard").distinct().join(blocks, "shard").select(
+        "text", "shard", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("host"), F.lit(False).alias("visits"))
+    return hosts.union(guests).groupBy("text", "shard", "block").agg(F.bool_or("host").alias("host"), F.bool_or("visits").alias("visits"))
+
+
 def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Ranges of words covered by repeated windows, as (``key``, ``doc_id``, ``a``, ``b``); ``docs`` has ``key``, ``doc_id`` and binary ``text``."""
+    """Ranges of words covered by repeated windows, as (``key``, ``doc_id``, ``a``, ``b``); ``docs`` has ``key``, ``doc_id`` and binary ``text``.
+
+    Matches are planned with the stretches' numbers and anchors.  Their words
+    are read from the documents again, so that they are shuffled only twice.
+    """
     checkpoint_dir(docs.sparkSession)
-    spans = open_stretches(docs, repeated_anchors(docs, window), window)
-    spans = spans.withColumn("text", F.sha2("words", 256)).checkpoint()
-    texts = spans.groupBy("text").agg(F.count("*").alias("copies"), F.first("words").alias("words"))
+    stretches = open_stretches(docs, repeated_anchors(docs, window), window).withColumn("text", F.xxhash64("words"))
 
     @F.pandas_udf("array<long>")
     def anchors_of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: np.unique(window_anchors(np.frombuffer(t, dtype=np.uint32), window)))
+        return texts.map(lambda t: anchor_places(np.frombuffer(t, dtype=np.uint32), window))
 
     size = (F.octet_length("words") / 4).cast("long")
-    texts = texts.withColumn("anchors", anchors_of("words")).withColumn("size", size).checkpoint()
-
-    # Texts with the same least anchor are likely to be similar and share a shard, or several if they are too many.
-    total = texts.agg(F.sum("size")).first()[0] or 0
-    shards = max(1, -(-total // SHARD_WORDS))
-    home = F.pmod(F.xxhash64(F.array_min("anchors")), F.lit(shards))
-    parts = texts.groupBy(home.alias("home")).agg(F.ceil(F.sum("size") / SHARD_WORDS).alias("parts"))
-    placed = texts.withColumn("home", home).join(parts, "home").withColumn(
-        "shard", F.col("home") * F.lit(1 << 20) + F.pmod(F.xxhash64("text"), F.col("parts"))).drop("home", "parts")
-
-    by_anchor = placed.select("text", "shard", "copies", F.explode("anchors").alias("anchor"))
-    holders = by_anchor.select("anchor", "shard").distinct()
-    visits = by_anchor.where("copies = 1").select("text", "anchor").join(holders, "anchor").select("text", "shard").distinct()
-    visits = visits.join(placed.select("text", "copies", "words", "size"), "text")
-    blocks = visits.groupBy("shard").agg(F.ceil(F.sum("size") / VISITOR_WORDS).alias("blocks"))
-    columns = ("shard", "block", "visitor", "text", "copies", "words")
-    guests = visits.join(blocks, "shard").withColumn("block", F.pmod(F.xxhash64("text"), F.col("blocks"))).withColumn("visitor", F.lit(True))
-    hosts = placed.join(blocks, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("visitor", F.lit(False))
-    rows = hosts.select(*columns).union(guests.select(*columns)).repartition("shard", "block").sortWithinPartitions("shard", "block", "visitor")
-    found = rows.mapInPandas(_match(window), "text string, a long, b long")
-    whole = texts.where("copies > 1").select("text", F.lit(0).cast("long").alias("a"), F.col("size").alias("b"))
+    spans = stretches.select("key", "doc_id", "start", "text", size.alias("size"), anchors_of("words").alias("anchors")).checkpoint()
+    texts = spans.groupBy("text").agg(F.count("*").alias("copies"), F.first("size").alias("size"), F.first("anchors").alias("anchors"))
+    placed = place_in_shards(texts, spans.agg(F.sum("size")).first()[0] or 0).checkpoint()
+
+    words = stretches.groupBy("text").agg(F.first("words").alias("words"))
+    rows = plan_visits(placed).join(words, "text").repartition("shard", "block").sortWithinPartitions("shard", "block", F.desc("host"))
+    found = rows.select("shard", "block", "host", "visits", "text", "words").mapInPandas(_match(window), "text long, a long, b long")
+    whole = placed.where("copies > 1").select("text", F.lit(0).cast("long").alias("a"), F.col("size").alias("b"))
     return spans.join(found.union(whole), "text").select("key", "doc_id", (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b"))
 
 

@@ -21,12 +21,12 @@ class SuffixAutomaton:
         self.count.append(count)
         return len(self.next) - 1
 
-    def add(self, words: list[int], copies: int = 1) -> None:
-        """Add a text of non-negative word numbers that occurs ``copies`` times."""
+    def add(self, words: list[int]) -> None:
+        """Add a text of non-negative word numbers."""
         self.texts += 1
         follow, link, length = self.next, self.link, self.length
         for word in (*words, -self.texts):  # a word of its own keeps passages within the text
-            new, at = self._state({}, 0, length[self.last] + 1, copies), self.last
+            new, at = self._state({}, 0, length[self.last] + 1, 1), self.last
             while at >= 0 and word not in follow[at]:
                 follow[at][word] = new
                 at = link[at]
