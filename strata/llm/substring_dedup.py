@@ -1,16 +1,18 @@
 """Remove passages that repeat within or across documents.
 
-Suffix automata of reference shards give, for each word of a streamed text,
-the longest passage ending there that the shard has too.  Three steps keep
-this in proportion to the corpus:
-
-1. A window's anchor is its word group with the least hash.  Equal windows have
-   equal anchors, so only stretches of windows whose anchors repeat can hold a
-   repeated one.  Everything else is out after this step.
-2. Equal stretches are kept once and known by a 64-bit number.  They form the
-   reference, in shards of bounded size that keep similar ones together.
-3. A stretch is streamed only through the shards with one of its anchors.  A
-   shard with many visitors is sent to several tasks.
+A window's anchor is its word group with the least hash.  Equal windows have
+equal anchors, so only windows with the same anchor need to be compared, and
+each window of the corpus is looked at in one place only:
+
+1. Count anchors; windows whose anchor occurs once cannot repeat.
+2. Successive windows with one anchor form a passage.  Equal passages are
+   kept once; all their copies are repeated.
+3. The distinct passages are the reference, dealt into shards by anchor.  Each
+   shard has a suffix automaton, and passages that occur once are streamed
+   through it to find the parts that other passages have too.
+
+An anchor with more passages than fit a shard has its windows counted one by
+one instead, which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -27,9 +29,9 @@ from strata.llm.suffix_automaton import SuffixAutomaton
 from strata.session import checkpoint_dir
 
 WINDOW, GRAM = 35, 8
-#: Words of a shard, and words streamed through it by one task.
-SHARD_WORDS, VISITOR_WORDS = 100_000, 1_000_000
-#: Size of the filter of repeated anchors in bits (16 MB); the more of them, the more stretches are looked at in vain.
+#: Words of a shard, and the most that passages of one anchor may have there.
+SHARD_WORDS = 100_000
+#: Size of the filter of repeated anchors in bits (16 MB); the more of them, the more passages are looked at in vain.
 FILTER_BITS = 1 << 27
 
 
@@ -91,8 +93,8 @@ def repeated_anchors(docs: DataFrame, window: int) -> np.ndarray:
     return bits
 
 
-def open_stretches(docs: DataFrame, bits: np.ndarray, window: int) -> DataFrame:
-    """Stretches of documents whose windows' anchors may repeat: ``key``, ``doc_id``, ``start`` and ``words`` (packed hashes)."""
+def open_passages(docs: DataFrame, bits: np.ndarray, window: int) -> DataFrame:
+    """Successive windows with one anchor that may repeat: ``key``, ``doc_id``, ``start``, ``anchor``, ``words`` (packed hashes) and their number ``text``."""
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,95 +103,75 @@ def open_stretches(docs: DataFrame, bits: np.ndarray, window: int) -> DataFrame:
             rows = []
             for key, doc_id, text in zip(batch["key"], batch["doc_id"], batch["text"]):
                 words = _hashes(text.split())
-                at = window_anchors(words, window) % FILTER_BITS
-                open_ = np.concatenate([[0], bits[at >> 3] >> (at & 7).astype(np.uint8) & 1, [0]]).astype(np.int8)
-                for a, b in zip(np.flatnonzero(np.diff(open_) > 0).tolist(), np.flatnonzero(np.diff(open_) < 0).tolist()):
-                    rows.append((key, doc_id, a, words[a:b + window - 1].tobytes()))
-            yield pd.DataFrame(rows, columns=["key", "doc_id", "start", "words"])
+                anchors = window_anchors(words, window)
+                if not len(anchors):
+                    continue
+                cuts = np.flatnonzero(np.diff(anchors)) + 1
+                first, last = np.append(0, cuts), np.append(cuts, len(anchors))
+                at = anchors[first] % FILTER_BITS
+                open_ = (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+                for a, b, anchor in zip(first[open_].tolist(), last[open_].tolist(), anchors[first[open_]].tolist()):
+                    rows.append((key, doc_id, a, anchor, words[a:b + window - 1].tobytes()))
+            yield pd.DataFrame(rows, columns=["key", "doc_id", "start", "anchor", "words"])
 
-    return docs.mapInPandas(found, f"key long, doc_id {dict(docs.dtypes)['doc_id']}, start long, words binary")
+    rows = docs.mapInPandas(found, f"key long, doc_id {dict(docs.dtypes)['doc_id']}, start long, anchor long, words binary")
+    return rows.withColumn("text", F.xxhash64("words"))
 
 
 def _match(window: int):
-    """Rows of a shard come together, its texts (``host``) first; those with ``visits`` are streamed through it once it is complete."""
+    """Passages come sorted by anchor; those of an anchor share an automaton, and those with ``once`` are streamed through it."""
     def matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, automaton = None, SuffixAutomaton()
-        own: list[tuple[int, bytes]] = []  # texts of the shard that wait until it is complete
+        current, size, automaton = None, 0, SuffixAutomaton()
+        waiting: list[tuple[int, bytes]] = []
 
-        def stream(text: int, words: bytes, times: int) -> list[tuple[int, int, int]]:
-            return [(text, a, b) for a, b in automaton.repeats(np.frombuffer(words, dtype=np.uint32).tolist(), window, times)]
+        def stream() -> list[tuple[int, int, int]]:
+            return [(text, a, b) for text, words in waiting
+                    for a, b in automaton.repeats(np.frombuffer(words, dtype=np.uint32).tolist(), window, 2)]
 
         for batch in batches:
             out = []
-            for shard, block, host, visits, text, words in zip(*(batch[c] for c in ("shard", "block", "host", "visits", "text", "words"))):
-                if own and (current != (shard, block) or not host):
-                    out += [found for waiting in own for found in stream(*waiting, 2)]
-                    own = []
-                if current != (shard, block):
-                    current, automaton = (shard, block), SuffixAutomaton()
-                if not host:
-                    out += stream(text, words, 1)
-                    continue
-                automaton.add(np.frombuffer(words, dtype=np.uint32).tolist())
-                if visits:
-                    own.append((text, words))
+            for anchor, text, once, words in zip(batch["anchor"], batch["text"], batch["once"], batch["words"]):
+                if anchor != current and size > SHARD_WORDS:
+                    out += stream()
+                    size, automaton, waiting = 0, SuffixAutomaton(), []
+                current = anchor
+                numbers = np.frombuffer(words, dtype=np.uint32).tolist()
+                automaton.add(numbers)
+                size += len(numbers)
+                if once:
+                    waiting.append((text, words))
             yield pd.DataFrame(out, columns=["text", "a", "b"])
-        yield pd.DataFrame([found for waiting in own for found in stream(*waiting, 2)], columns=["text", "a", "b"])
+        yield pd.DataFrame(stream(), columns=["text", "a", "b"])
 
     return matched
 
 
-def place_in_shards(texts: DataFrame, total: int) -> DataFrame:
-    """Give each text a ``shard``; texts with the same least anchor are likely to be similar and share one, or several if they are too many."""
-    home = F.pmod(F.xxhash64(F.array_min("anchors")), F.lit(max(1, -(-total // SHARD_WORDS))))
-    texts = texts.withColumn("home", home)
-    parts = texts.groupBy("home").agg(F.ceil(F.sum("size") / SHARD_WORDS).alias("parts"))
-    shard = F.col("home") * F.lit(1 << 20) + F.pmod(F.xxhash64("text"), F.col("parts"))
-    return texts.join(parts, "home").withColumn("shard", shard).drop("home", "parts")
+def count_windows(passages: DataFrame, window: int) -> DataFrame:
+    """Windows of distinct passages (``text``, ``words``) that occur more than once, as (``text``, ``a``, ``b``)."""
+    places = F.sequence(F.lit(0).cast("long"), (F.octet_length("words") / 4).cast("long") - window)
+    windows = passages.select("text", "words", F.explode(places).alias("a")).select(
+        "text", "a", F.expr(f"xxhash64(substring(words, int(a * 4 + 1), {4 * window}))").alias("h"))
+    again = windows.groupBy("h").count().where("count > 1").select("h")
+    return windows.join(again, "h").select("text", "a", (F.col("a") + window).alias("b"))
 
 
-def plan_visits(placed: DataFrame) -> DataFrame:
-    """Which texts each shard is built of (``host``) and which are streamed through it (``visits``), by number only.
-
-    Texts that occur once visit every shard with one of their anchors.  Texts
-    that share no anchor with such a one take no part.
-    """
-    single = F.when(F.col("copies") == 1, F.col("size"))
-    anchors = placed.select("text", "shard", single.alias("single"), F.explode("anchors").alias("anchor"))
-    useful = anchors.groupBy("anchor").agg(F.count("*").alias("places"), F.count("single").alias("singles"))
-    shared = anchors.join(useful.where("places > 1 and singles > 0").select("anchor"), "anchor")
-    holders = shared.select("anchor", "shard").distinct()
-    visits = shared.where("single is not null").select("anchor", "text", F.col("single").alias("size")).join(holders, "anchor").select("text", "size", "shard").distinct()
-    blocks = visits.groupBy("shard").agg(F.ceil(F.sum("size") / VISITOR_WORDS).alias("blocks"))
-    guests = visits.join(blocks, "shard").select(
-        "text", "shard", F.pmod(F.xxhash64("text"), F.col("blocks")).alias("block"), F.lit(False).alias("host"), F.lit(True).alias("visits"))
-    hosts = shared.select("text", "shard").distinct().join(blocks, "shard").select(
-        "text", "shard", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(True).alias("host"), F.lit(False).alias("visits"))
-    return hosts.union(guests).groupBy("text", "shard", "block").agg(F.bool_or("host").alias("host"), F.bool_or("visits").alias("visits"))
-
-
-def repeated_ranges(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def repeated_ranges(docs: DataFrame, window: int = WINDOW, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Ranges of words covered by repeated windows, as (``key``, ``doc_id``, ``a``, ``b``); ``docs`` has ``key``, ``doc_id`` and binary ``text``.
 
-    Matches are planned with the stretches' numbers and anchors.  Their words
-    are read from the documents again, so that they are shuffled only twice.
+    Which passages to compare is found by their numbers alone; only then are
+    their words read from the documents again.
     """
     checkpoint_dir(docs.sparkSession)
-    stretches = open_stretches(docs, repeated_anchors(docs, window), window).withColumn("text", F.xxhash64("words"))
-
-    @F.pandas_udf("array<long>")
-    def anchors_of(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: anchor_places(np.frombuffer(t, dtype=np.uint32), window))
-
-    size = (F.octet_length("words") / 4).cast("long")
-    spans = stretches.select("key", "doc_id", "start", "text", size.alias("size"), anchors_of("words").alias("anchors")).checkpoint()
-    texts = spans.groupBy("text").agg(F.count("*").alias("copies"), F.first("size").alias("size"), F.first("anchors").alias("anchors"))
-    placed = place_in_shards(texts, spans.agg(F.sum("size")).first()[0] or 0).checkpoint()
-
-    words = stretches.groupBy("text").agg(F.first("words").alias("words"))
-    rows = plan_visits(placed).join(words, "text").repartition("shard", "block").sortWithinPartitions("shard", "block", F.desc("host"))
-    found = rows.select("shard", "block", "host", "visits", "text", "words").mapInPandas(_match(window), "text long, a long, b long")
-    whole = placed.where("copies > 1").select("text", F.lit(0).cast("long").alias("a"), F.col("size").alias("b"))
+    passages = open_passages(docs, repeated_anchors(docs, window), window)
+    spans = passages.select("key", "doc_id", "start", "anchor", "text", (F.octet_length("words") / 4).cast("int").alias("size")).checkpoint()
+    texts = spans.groupBy("text").agg(F.min("anchor").alias("anchor"), F.min("size").alias("size"), (F.count("*") == 1).alias("once"))
+    groups = texts.groupBy("anchor").agg(F.sum("size").alias("total"), F.bool_or("once").alias("any_once")).where("any_once")
+    members = texts.join(groups, "anchor").select("text", "anchor", "once", (F.col("total") > shard_words).alias("crowded"))
+    rows = members.join(passages.groupBy("text").agg(F.first("words").alias("words")), "text")
+
+    dealt = rows.where("not crowded").select("anchor", "text", "once", "words").repartition("anchor").sortWithinPartitions("anchor")
+    found = dealt.mapInPandas(_match(window), "text long, a long, b long").union(count_windows(rows.where("crowded"), window))
+    whole = texts.where("not once").select("text", F.lit(0).cast("long").alias("a"), F.col("size").cast("long").alias("b"))
     return spans.join(found.union(whole), "text").select("key", "doc_id", (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b"))
 
 
@@ -203,8 +185,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts have no words.
     """
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    ranges = (repeated_ranges(rows, window).distinct().groupBy("key", "doc_id")
-              .agg(F.collect_list(F.col("a") * F.lit(1 << 32) + F.col("b")).alias("ranges")))
+    ranges = (repeated_ranges(rows, window).groupBy("key", "doc_id")
+              .agg(F.collect_set(F.col("a") * F.lit(1 << 32) + F.col("b")).alias("ranges")))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
     def kept(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:

@@ -75,6 +75,15 @@ def test_substring_dedup(docs):
     assert sorted(got) == sorted(want)
 
 
+def test_crowded_anchors_give_the_same_ranges(docs):
+    rows = docs.where("doc_id is not null and text is not null").selectExpr("doc_id as key", "doc_id", "cast(text as binary) as text")
+
+    def covered(shard_words: int) -> set:
+        return {(r.doc_id, i) for r in substring_dedup.repeated_ranges(rows, shard_words=shard_words).collect() for i in range(r.a, r.b)}
+
+    assert covered(0) == covered(100_000) != set()
+
+
 def test_near_duplicates(docs):
     prints = {}
     for doc_id, text, *_ in corpus():
