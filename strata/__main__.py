@@ -42,15 +42,17 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="strata", description="Run a warehouse job over a folder of raw extracts.")
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("root", help="folder holding the raw extract tables")
-    parser.add_argument("--as-of", type=date.fromisoformat, default=None, help="load date (yyyy-MM-dd)")
+    parser.add_argument("--as-of", type=date.fromisoformat, default=None, help="load date (yyyy-MM-dd), today if not given")
     parser.add_argument("--output", help="write the result as Parquet here instead of showing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to show")
     args = parser.parse_args(argv)
+    fn = registry[args.job]
+    dated = "as_of" in inspect.signature(fn).parameters
+    if args.as_of and not dated:
+        parser.error(f"{args.job} takes no load date")
 
     spark = SparkSession.builder.appName(f"strata {args.job}").getOrCreate()
-    fn = registry[args.job]
-    kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(fn).parameters else {}
-    result = fn(spark, args.root, **kwargs)
+    result = fn(spark, args.root, as_of=args.as_of or date.today()) if dated else fn(spark, args.root)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

@@ -15,7 +15,6 @@ from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -273,8 +272,8 @@ def write_sales_by_month(
     root = db_root(warehouse, SILVER)
     load_id = uuid.uuid4().hex[:16]
     by_month = with_order_month(sales)
-    # A few writers per month (salted: recent months are the largest), not one file per task and month.
-    clustered = by_month.repartition("order_month", F.pmod(F.xxhash64(*sales.columns), F.lit(4)))
+    # Few files per month; adaptive execution gives large months more writers.
+    clustered = by_month.hint("rebalance", F.col("order_month"))
     done = store.write_committed(clustered, root, table, load_id, partition_by=["order_month"])
     catalog.point_table(spark, SILVER, table, done.location, partitioned=True)
     return spark.table(f"{SILVER}.{table}").groupBy("order_month").agg(F.count(F.lit(1)).alias("rows"))
@@ -305,9 +304,8 @@ def append_sales_deliveries(
     """
     root = f"{db_root(warehouse, SILVER)}/{table}"
     log_dir = f"{root}/{DELIVERY_LOG}"
-    try:
-        logged = spark.read.schema(DELIVERY_SCHEMA).parquet(log_dir)
-    except AnalysisException:
+    logged = store.read_written(spark, log_dir, DELIVERY_SCHEMA)
+    if logged is None:
         logged = spark.createDataFrame([], DELIVERY_SCHEMA)
     deliveries = raw_sales.groupBy("dwh_source_file").agg(
         F.min("dwh_received_ts").alias("received_ts"), F.count(F.lit(1)).alias("rows")
@@ -321,9 +319,9 @@ def append_sales_deliveries(
         batch = pending[start : start + files_per_batch]
         lines = raw_sales.where(F.col("dwh_source_file").isin([r.dwh_source_file for r in batch]))
         cleansed = silver.cleanse_sales(lines, as_of, keep=["dwh_source_file"])
-        # One writer per delivery: each delivery becomes one file in its partition.
+        # Few files per delivery; adaptive execution gives large deliveries more writers.
         (
-            cleansed.repartition("dwh_source_file")
+            cleansed.hint("rebalance", F.col("dwh_source_file"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("dwh_source_file")

@@ -60,15 +60,23 @@ def load_id_for(*parts: object, inputs: list[DataFrame] = ()) -> str:
     return h.hexdigest()[:16]
 
 
+def read_written(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet files under ``path``, or None if none were written there yet; other read problems are raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def log_path(db_root: str) -> str:
     return f"{db_root.rstrip('/')}/_load_log"
 
 
 def read_log(spark: SparkSession, db_root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(log_path(db_root))
-    except AnalysisException:
-        return None
+    return read_written(spark, log_path(db_root), LOG_SCHEMA)
 
 
 def committed_tables(spark: SparkSession, db_root: str, load_id: str) -> dict[str, Committed]:

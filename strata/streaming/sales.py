@@ -25,18 +25,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata import DEFAULT_AS_OF
 from strata.plans.silver import SALES_COLUMNS, _sql_compact_date, _sql_int, cleanse_sales
+from strata.sources.store import read_written
 
 RAW_SALES_SCHEMA = ", ".join(f"{c} string" for c in SALES_COLUMNS) + ", dwh_source_file string, dwh_received_ts timestamp_ntz"
 INGESTED_COLUMNS = SALES_COLUMNS + ["first_received_ts"]
-# Files written per order month and micro-batch.
-WRITERS_PER_MONTH = 4
 
 
 def line_key(columns: list[str]) -> F.Column:
@@ -52,11 +50,15 @@ def read_sales_stream(spark: SparkSession, source_dir: str, max_files_per_trigge
     return reader.parquet(source_dir)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def of_same_months(sink: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of ``sink`` in the order months of ``lines``.
+
+    The months, bounded by the calendar, are collected and compared as
+    literals, so that only their partitions are read.
+    """
+    months = [r[0] for r in lines.select("order_month").distinct().collect()]
+    wanted = F.col("order_month").isin([m for m in months if m is not None])
+    return sink.where(wanted | F.col("order_month").isNull() if None in months else wanted)
 
 
 def new_lines(batch: DataFrame, sink: DataFrame | None, as_of: date) -> DataFrame:
@@ -67,11 +69,7 @@ def new_lines(batch: DataFrame, sink: DataFrame | None, as_of: date) -> DataFram
     cleansed = cleansed.withColumn("order_month", F.date_format("sls_order_dt", "yyyy-MM"))
     if sink is None:
         return cleansed
-    # Order months of one batch are few (bounded by the calendar), so they are broadcast.
-    months = cleansed.select("order_month").distinct()
-    seen = sink.join(F.broadcast(months), sink["order_month"].eqNullSafe(months["order_month"]), "left_semi")
-    seen = seen.select("line_key")
-    return cleansed.join(seen, "line_key", "left_anti")
+    return cleansed.join(of_same_months(sink, cleansed).select("line_key"), "line_key", "left_anti")
 
 
 def start_sales_ingest(
@@ -81,11 +79,9 @@ def start_sales_ingest(
     spark = source.sparkSession
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_lines(batch, _read_or_none(spark, sink_dir), as_of)
-        # Cluster by month (salted, since the latest month holds most of a
-        # batch) so each batch adds a few files per month, not one per task.
-        salt = F.pmod(F.xxhash64("line_key"), F.lit(WRITERS_PER_MONTH))
-        clustered = fresh.repartition("order_month", salt)
+        fresh = new_lines(batch, read_written(spark, sink_dir), as_of)
+        # Each batch adds few files per month; adaptive execution gives large months more writers.
+        clustered = fresh.hint("rebalance", F.col("order_month"))
         clustered.write.mode("append").partitionBy("order_month").parquet(sink_dir)
 
     writer = source.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
@@ -122,8 +118,7 @@ def start_daily_totals(spark: SparkSession, sink_dir: str, totals_dir: str, chec
     lines_schema = spark.read.parquet(sink_dir).schema
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        months = batch.where(F.col("order_month").isNotNull()).select("order_month").distinct()
-        touched = spark.read.parquet(sink_dir).join(F.broadcast(months), "order_month", "left_semi")
+        touched = of_same_months(spark.read.parquet(sink_dir), batch.where(F.col("order_month").isNotNull()))
         totals = daily_totals_of(touched).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
         (
             totals.repartition("order_month")

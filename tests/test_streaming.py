@@ -91,16 +91,44 @@ def test_customer_changes_touch_only_their_bucket(spark):
         [(str(i), f"CU{i}", "Ann", "Lee", "S", "F", "2022-01-01") for i in range(1, 41)], cols
     )
     customer_stream.apply_changes(spark, base, first)
-    files_before = {
-        d: sorted(os.listdir(os.path.join(base, "data", d))) for d in os.listdir(os.path.join(base, "data")) if d.startswith("bucket=")
-    }
+    before = customer_stream.bucket_folders(spark, base)
     older = spark.createDataFrame([("7", "CU7", "Old", "Name", "M", "M", "2020-01-01")], cols)
     newer = spark.createDataFrame([("9", "CU9", "New", "Name", "M", "M", "2023-01-01")], cols)
     customer_stream.apply_changes(spark, base, older)
     customer_stream.apply_changes(spark, base, newer)
     table = {r.cst_id: r.cst_firstname for r in customer_stream.current_customers(spark, base).collect()}
     assert len(table) == 40 and table[7] == "Ann" and table[9] == "New"
-    changed = [
-        d for d, files in files_before.items() if sorted(os.listdir(os.path.join(base, "data", d))) != files
-    ]
+    after = customer_stream.bucket_folders(spark, base)
+    changed = [bucket for bucket in before if after[bucket] != before[bucket]]
+    assert after.keys() == before.keys()
     assert len(changed) <= 2
+
+
+def test_stop_before_the_switch_loses_no_customer(spark, monkeypatch):
+    base = tempfile.mkdtemp(prefix="cust-stop-")
+    # made-up customer records
+    rows = [(str(i), f"CU{i}", "Ann", "Lee", "S", "F", "2022-01-01") for i in range(1, 41)]
+    customer_stream.apply_changes(spark, base, spark.createDataFrame(rows, customer_stream.RAW_CUSTOMER_SCHEMA))
+    newer = spark.createDataFrame([("9", "CU9", "New", "Name", "M", "M", "2023-01-01")], customer_stream.RAW_CUSTOMER_SCHEMA)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(customer_stream, "switch_buckets", stop)
+        with pytest.raises(RuntimeError):
+            customer_stream.apply_changes(spark, base, newer)
+    names = lambda: {r.cst_id: r.cst_firstname for r in customer_stream.current_customers(spark, base).collect()}
+    assert names() == {i: "Ann" for i in range(1, 41)}
+    customer_stream.apply_changes(spark, base, newer)
+    assert names() == {i: "New" if i == 9 else "Ann" for i in range(1, 41)}
+
+
+def test_only_the_months_of_a_batch_are_read(spark):
+    base = tempfile.mkdtemp(prefix="months-") + "/lines"
+    lines = spark.createDataFrame([("a", "2024-01"), ("b", "2024-02"), ("c", None)], "line_key string, order_month string")
+    lines.write.partitionBy("order_month").parquet(base)
+    seen = sales_stream.of_same_months(spark.read.parquet(base), lines.where("line_key <> 'b'"))
+    assert {r.line_key for r in seen.collect()} == {"a", "c"}
+    plan = seen._jdf.queryExecution().executedPlan().toString()
+    assert "2024-01" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
