@@ -23,6 +23,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "d
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements whose text is never shown as text of the page.
 HIDDEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "title", "textarea", "select", "button"}
+#: Elements that may stand in a head; anything else ends it, as its end tag may be left out.
+IN_HEAD = {"html", "head", "title", "base", "basefont", "bgsound", "link", "meta", "style", "script", "noscript", "noframes", "template"}
 #: Elements that end when another of the group begins in the same parent.
 SIBLINGS = {t: group for group in ({"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}) for t in group}
 
@@ -75,6 +77,8 @@ class PageTree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID:
             if tag not in INLINE:
                 self.runs.append((-1, ""))
@@ -96,6 +100,10 @@ class PageTree(HTMLParser):
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
+    def _end_head(self) -> None:
+        while self.open[-1][0] == "head":
+            self._cut(len(self.open) - 1)
+
     def _end(self, tags: set, within: set) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
@@ -117,6 +125,8 @@ class PageTree(HTMLParser):
                 return None
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.hidden:
             at = self.open[-1][1]
             self.runs.append((at, data))

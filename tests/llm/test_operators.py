@@ -225,3 +225,13 @@ def test_main_text(spark):
     <footer>&copy; me</footer></body></html>"""
     rows = spark.createDataFrame([(page,), (None,), ("",), ("<nav><a>x</a></nav>",)], "html string")
     assert [r[0] for r in rows.select(main_text.extract(F.col("html"))).collect()] == ["Fish & chips\nTwo words more\nNext bold text.", "", "", ""]
+
+
+def test_main_text_of_pages_whose_head_is_not_closed():
+    model = main_text.ContentModel(main_text.LABELLED_PAGES)
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x>no</noscript><style>p {}</style>"
+    story = "<article><h1>Tides</h1><p>The sea rises twice a day.</p></article>"
+    for start in ("</head><body>", "<body>", "", "\n", "<head>"):
+        assert model.main_text(f"{head}{start}{story}</body></html>") == "Tides\nThe sea rises twice a day."
+    shown = main_text.PageTree(f"{head}Plain <b>text</b>").runs
+    assert "".join(text for _, text in shown) == "Plain text"
