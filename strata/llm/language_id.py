@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from strata.llm.context_tree import ContextTree, fit
 
 UNDETERMINED = "und"
-#: Labelled documents learned from, per language, and the longest that may be among them.
+#: Labelled documents learned from, per language, and the most characters taken of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 400, 50_000
+#: Characters learned from over all languages, which bounds the memory of the fit.
+TOTAL_CHARS = 20_000_000
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -31,11 +33,12 @@ def train(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHAR
     """Fit the models on a sample of rows (``doc_id``, ``text``, ``lang``).
 
     Of each language the ``docs`` rows with the smallest hash of their id are
-    used, among texts of up to ``chars`` characters; only these reach Spark's
-    driver.  Rows without a text or language are left out.
+    used; only these reach Spark's driver.  Of a text longer than ``chars``
+    characters, or than its share of ``TOTAL_CHARS``, a slice from a random
+    place is taken.  Rows without a text or language are left out.
     """
     rows = labelled.select("text", "lang", F.xxhash64("doc_id", "text").alias("h")).where(
-        F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= chars))
+        F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return fit({}, order)
@@ -43,8 +46,11 @@ def train(labelled: DataFrame, docs: int = SAMPLE_DOCS, chars: int = SAMPLE_CHAR
     cut = F.create_map(*(F.lit(x) for lang, n in counts.items()
                          for x in (lang, min(1.0, (1.2 * docs + 30) / n))))
     share = F.col("h") / F.lit(2.0 ** 64) + F.lit(0.5)
+    size = max(1, min(chars, TOTAL_CHARS // sum(min(docs, n) for n in counts.values())))
+    start = F.pmod("h", F.greatest(F.length("text") - size, F.lit(0)) + 1).cast("int") + 1
+    part = F.substring("text", start, F.lit(size)).cast("binary")
     samples: dict[str, list] = defaultdict(list)
-    for r in rows.where(share <= cut[F.col("lang")]).select("h", "lang", F.col("text").cast("binary").alias("text")).collect():
+    for r in rows.where(share <= cut[F.col("lang")]).select("h", "lang", part.alias("text")).collect():
         samples[r["lang"]].append((r["h"], bytes(r["text"])))
     return fit({k: [t for _, t in sorted(v)[:docs]] for k, v in samples.items()}, order)
 

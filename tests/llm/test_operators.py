@@ -141,6 +141,17 @@ def test_language_id(spark):
     assert odd.union(table.select("text").limit(1)).select(language_id.identify(F.col("text"), empty, spark)["lang"].alias("f")).distinct().count() == 1
 
 
+def test_languages_with_long_documents_only_are_learned(spark):
+    rng = random.Random(5)
+    text = lambda letters, n: "".join(rng.choices(f"{letters} ", k=n))
+    rows = [(i, text("abcd", 60_000), "aa") for i in range(8)] + [(i, text("cdef", 60_000), "bb") for i in range(8)] + [(i, text("efgh", 500), "cc") for i in range(8)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for some, langs in ((table, ["aa", "bb", "cc"]), (table.where("lang <> 'cc'"), ["aa", "bb"])):
+        model = language_id.train(some)
+        assert model.labels == langs
+        assert some.where(language_id.identify(F.col("text"), model, spark)["lang"] != F.col("lang")).count() == 0
+
+
 def test_decontamination(spark):
     items = [(i, " ".join(words(900 + i, 30))) for i in range(8)] + [(8, None), (9, "")]
     reworded = items[1][1].split()
