@@ -4,8 +4,9 @@ A corpus is a folder of shards.  A shard's ``.ids`` file holds the token ids of
 its documents one after the other as unsigned little-endian integers (16 or 32
 bits, by the vocabulary), its ``.idx`` file 64-bit integers: where each
 document starts in the shard, in tokens, then the end of the last one, then the
-documents' ids.  Documents ascend by id within and over the shards.  The list
-of shards has each one's base, the tokens in all shards before it, so a trainer
+documents' ids.  Documents ascend by id within and over the shards; those
+without an id come first and have ``NO_ID`` in its place, and the list of shards
+says how many they are.  The list also has each shard's base, the tokens in all shards before it, so a trainer
 maps the files into memory and finds any token or document by arithmetic.
 
 Files are written under a name of their own per attempt and listed only once
@@ -37,6 +38,8 @@ PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LONG_GAP = re.compile(r"\s\s\s")
 #: Marks after a word that are encoded apart from it.
 MARKS = ".,;:!?#$%&*"
+#: Stands in a shard's index for an id that is missing.
+NO_ID = -1 << 63
 #: Distinct pieces that a task remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
@@ -127,9 +130,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
 
     ``tokenizer`` is the path of a tokenizer file that every executor has.
     ``end_id`` follows every document; a null text is empty.  Rows without an
-    id are left out, rows that share one all stay.  Returns the list of shards:
-    ``name``, ``base`` and ``n_tokens`` (in tokens), ``n_docs``, and ``width``
-    (bytes of a token id).
+    id and rows that share one all stay.  Returns the list of shards: ``name``,
+    ``base`` and ``n_tokens`` (in tokens), ``n_docs``, ``n_no_id`` (how many of
+    them have no id), and ``width`` (bytes of a token id).
     """
     checkpoint_dir(docs.sparkSession)
     fs, path = _open(folder)
@@ -141,9 +144,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
         shard = TaskContext.get().partitionId()
         name = f"{shard:05d}-{uuid.uuid4().hex[:12]}"
         end = np.array([end_id], dtype=encoder.type).tobytes()
-        sizes, keys = [], []
+        sizes, keys, n_no_id = [], [], 0
         with fs.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
+                n_no_id += int(batch["no_id"].sum())
                 for i in range(0, len(batch), 128):
                     rows = batch.iloc[i:i + 128]
                     ids = [x + end for x in encoder.encode(rows["text"].tolist())]
@@ -154,14 +158,17 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
             offsets, keys = np.cumsum([0, *np.concatenate(sizes)]), np.concatenate(keys)
             with fs.open_output_stream(f"{path}/{name}.idx") as out:
                 out.write(np.concatenate([offsets, keys]).astype("<i8").tobytes())
-            yield pd.DataFrame({"shard": [shard], "name": [name], "n_tokens": [offsets[-1]], "n_docs": [len(keys)], "width": [encoder.type.itemsize]})
+            yield pd.DataFrame({"shard": [shard], "name": [name], "n_tokens": [offsets[-1]], "n_docs": [len(keys)],
+                                "n_no_id": [n_no_id], "width": [encoder.type.itemsize]})
 
-    ordered = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    # Rows without an id are dealt out by their text, as there may be too many for one task.
+    ordered = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+               .repartitionByRange("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).sortWithinPartitions("doc_id")
+               .select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "text"))
     # The checkpoint makes this run once: what it returns are the files that count.
-    shards = ordered.mapInPandas(encoded, "shard int, name string, n_tokens long, n_docs long, width int").checkpoint()
+    shards = ordered.mapInPandas(encoded, "shard int, name string, n_tokens long, n_docs long, n_no_id long, width int").checkpoint()
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")  # one row a shard
-    return shards.select("name", before.alias("base"), "n_tokens", "n_docs", "width")
+    return shards.select("name", before.alias("base"), "n_tokens", "n_docs", "n_no_id", "width")
 
 
 def read_tokens(shards: DataFrame, folder: str) -> DataFrame:
@@ -184,8 +191,9 @@ def read_tokens(shards: DataFrame, folder: str) -> DataFrame:
                 cuts = index[:s.n_docs + 1]
                 for i in range(0, s.n_docs, 10_000):
                     part = cuts[i:i + 10_001]
+                    keys = np.array(index[s.n_docs + 1 + i:][:len(part) - 1], dtype=np.int64)
                     yield pd.DataFrame({
-                        "doc_id": index[s.n_docs + 1 + i:][:len(part) - 1], "start": s.base + part[:-1], "n_tokens": np.diff(part),
+                        "doc_id": pd.arrays.IntegerArray(keys, np.arange(i, i + len(keys)) < s.n_no_id), "start": s.base + part[:-1], "n_tokens": np.diff(part),
                         "ids_crc32": [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(part[:-1], part[1:])]})
 
     spread = shards.repartition(max(1, shards.count()))

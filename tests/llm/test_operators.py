@@ -184,16 +184,24 @@ def test_token_files(docs):
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     start, want = 0, []
-    for doc_id, text in sorted((i, t or "") for i, t, *_ in corpus() if i not in (None, 135)):
+    for doc_id, text in sorted(((i, t or "") for i, t, *_ in corpus() if i != 135), key=lambda x: (x[0] is not None, x[0])):
         ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
         want.append((doc_id, len(ids), zlib.crc32(np.array(ids, dtype="<u4"))))
-    got = sorted(token_files.tokenize_documents(docs.where("doc_id <> 135")).collect())
+    got = sorted(token_files.tokenize_documents(docs.where("doc_id is null or doc_id <> 135")).collect(), key=lambda r: r.start)
     assert [(r.doc_id, r.n_tokens, r.ids_crc32) for r in got] == want
     for r in got:
         assert r.start == start
         start += r.n_tokens
 
 
+def test_token_files_keep_documents_without_an_id(spark):
+    ids = [None] * 40 + [token_files.NO_ID, -1, 2**60 + 1, 2**60 + 1]
+    rows = spark.createDataFrame([(x, f"text {i}") for i, x in enumerate(ids)], "doc_id long, text string").repartition(4)
+    got = sorted(token_files.tokenize_documents(rows).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == ids
+    assert len({r.ids_crc32 for r in got}) == len(ids)
+
+
 def test_pieces_encode_like_whole_texts():
     from tokenizers import Tokenizer
 
