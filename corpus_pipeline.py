@@ -21,16 +21,26 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     return docs.where(language_id.identify(F.col("text"), model, spark)["lang"] != language_id.UNDETERMINED)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Documents with a unique ``row_key``, as ids may be missing or repeated; the checkpoint fixes which row has which."""
+    checkpoint_dir(docs.sparkSession)
+    return docs.withColumn("row_key", F.monotonically_increasing_id()).checkpoint()
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each near-duplicate group, the one with the smallest id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id or doc_id is null").select("doc_id"), "doc_id", "left_anti")
+    """Keep one document of each near-duplicate group, the one with the smallest id; rows without an id come last."""
+    rows = with_row_key(docs)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    groups = simhash.near_duplicates(rows.select(place.alias("doc_id"), "text"))
+    copies = groups.where("doc_id.row_key <> component_id.row_key").select("doc_id.row_key")
+    return rows.join(copies, "row_key", "left_anti").drop("row_key")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.find_matches(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    rows = with_row_key(docs)
+    leaks = decontaminate.find_matches(rows.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import (
     context_tree, decontaminate, exact_dedup, language_id, main_text, mixing, simhash, substring_dedup, token_files, url_filter, warc,
 )
@@ -254,3 +255,17 @@ def test_main_text_of_pages_whose_head_is_not_closed():
         assert model.main_text(f"{head}{start}{story}</body></html>") == "Tides\nThe sea rises twice a day."
     shown = main_text.PageTree(f"{head}Plain <b>text</b>").runs
     assert "".join(text for _, text in shown) == "Plain text"
+
+
+def test_pipeline_stages_tell_rows_apart_without_ids(spark, scratch_dir):
+    a, b, c, d, item = (" ".join(words(i, 80)) for i in range(700, 705))
+    rows = spark.createDataFrame([(1, a), (1, a), (2, b), (3, c), (3, b), (None, d), (None, d), (None, c)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, rows, "")
+    assert kept.columns == rows.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (None, d)], key=str)
+
+    root = f"{scratch_dir}/leaks"
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{root}/benchmark.parquet")
+    rows = spark.createDataFrame([(None, f"{a} {item}"), (None, b), (5, f"{c} {item}"), (5, d)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, rows, root)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, b), (5, d)], key=str)
