@@ -2,28 +2,29 @@
 
 Sales lines reference customers and products very unevenly (one customer or
 product can carry a large share of all lines).  A plain sort-merge join would
-send every line of such a key to one task.  ``left_lookup`` therefore
-
-1. broadcasts the right side when its size, measured first, is within
-   ``broadcast_rows`` rows and ``broadcast_bytes`` bytes (text and nested
-   columns are measured, other columns count at their fixed width) - the left
-   side is then never shuffled at all;
-2. otherwise finds the left keys that hold more than ``1/hot_share`` of the
-   left rows (at most ``hot_share`` keys, counted with a map-side combined
-   aggregation), joins the rows of those keys against a broadcast of their
-   right-side matches (if these are within the same limits, else adaptive
-   execution splits the join), and joins the remaining rows with an ordinary
-   shuffle join.
-
-Semantics are exactly those of ``left.join(right, on, "left")``: unmatched
-left rows survive with NULLs, NULL keys never match and repeated right keys
-multiply rows.
+send every line of such a key to one task.  ``left_lookups`` therefore
+
+1. broadcasts each right side whose size, measured first, is within the given
+   rows and bytes (text and nested columns are measured, other columns count
+   at their fixed width) - the left side is not shuffled for it;
+2. for all the others reads the left side once to find the keys that hold more
+   than ``1/hot_share`` of its rows, whatever column they are in, and then joins
+   with a *salt*: rows of a hot key, and rows without a key, are dealt over many
+   tasks, and the right rows of hot keys are repeated once per salt value.
+
+So however many large tables are looked up, the left side is read twice: once
+for the hot keys, once for the join.  Semantics are exactly those of
+``left.join(right, on, "left")``: unmatched left rows survive with NULLs, NULL
+keys never match and repeated right keys multiply rows.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, MapType
 
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -32,6 +33,20 @@ DEFAULT_HOT_SHARE = 64
 _FIXED_WIDTH = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4}
 
 
+@dataclass(frozen=True)
+class Lookup:
+    """One table to look up: rows of ``right`` whose ``right_key`` equals the left side's ``left_key``.
+
+    ``extra`` is an additional join predicate written with column names that
+    are unique across both sides (a range condition, for example).
+    """
+
+    right: DataFrame
+    left_key: str
+    right_key: str
+    extra: Column | None = None
+
+
 def measured_size(df: DataFrame) -> tuple[int, int]:
     """(rows, bytes) of ``df`` in one job: lengths of texts and nested values summed, other types at fixed width."""
     kinds = {f.name: f.dataType.typeName() for f in df.schema.fields}
@@ -47,51 +62,85 @@ def measured_size(df: DataFrame) -> tuple[int, int]:
     return row["n"], row["b"] + row["n"] * fixed
 
 
+def hot_keys(df: DataFrame, columns: list[str], share: int = DEFAULT_HOT_SHARE) -> dict[str, list[int]]:
+    """Hashes (``xxhash64``) of the values with more than ``1/share`` of the rows, for each column, in one pass.
+
+    At most ``share`` values a column can be that frequent, so that many
+    counts, aggregated on the map side first, are all that reaches the driver.
+    """
+    names = list(dict.fromkeys(columns))
+    values = [F.struct(F.lit(i).alias("at"), F.xxhash64(c).alias("h")) for i, c in enumerate(names)]
+    filled = [F.when(F.col(c).isNotNull(), v) for c, v in zip(names, values)]
+    every_row = F.struct(F.lit(-1).alias("at"), F.lit(0).cast("bigint").alias("h"))
+    counts = df.select(F.explode(F.array_compact(F.array(every_row, *filled))).alias("v")).groupBy("v.at", "v.h").count()
+    top = counts.orderBy(F.desc("count"), "at").limit(1 + share * len(names)).collect()
+    total = next((r["count"] for r in top if r["at"] == -1), 0)
+    return {c: [r["h"] for r in top if r["at"] == i and r["count"] * share > total] for i, c in enumerate(names)}
+
+
+def _can_salt(left: DataFrame, lookup: Lookup) -> bool:
+    """Hot keys are told by their hashes, so both sides need one type whose equal values hash alike."""
+    mine, other = left.schema[lookup.left_key].dataType, lookup.right.schema[lookup.right_key].dataType
+    return mine == other and not isinstance(mine, FractionalType)
+
+
+def salted_lookups(left: DataFrame, lookups: list[Lookup], hot_share: int = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Look up tables too large to broadcast; reads ``left`` twice however many they are."""
+    salted = [x for x in lookups if _can_salt(left, x)]
+    hot = hot_keys(left, [x.left_key for x in salted], hot_share) if salted else {}
+    # The salt depends on the row alone, so that a repeated task deals its rows in the same way.
+    own = F.xxhash64(*[F.col(f"`{f.name}`") for f in left.schema.fields if not isinstance(f.dataType, MapType)])
+    out, names = left, left.columns
+    for key, hashes in hot.items():
+        spread = F.col(key).isNull() | F.xxhash64(key).isin(hashes)
+        out = out.withColumn(f"_salt_{key}", F.when(spread, F.pmod(own, F.lit(hot_share))).otherwise(0).cast("int"))
+    for x in lookups:
+        right, on = x.right, F.col(x.left_key) == F.col(x.right_key)
+        if x in salted:
+            repeated = F.xxhash64(x.right_key).isin(hot[x.left_key])
+            copies = F.when(repeated, F.sequence(F.lit(0), F.lit(hot_share - 1))).otherwise(F.array(F.lit(0)))
+            right = right.withColumn("_copy", F.explode(copies))
+            on = on & (F.col(f"_salt_{x.left_key}") == F.col("_copy"))
+        out = out.join(right, on if x.extra is None else on & x.extra, "left").drop("_copy")
+        names = names + x.right.columns
+    return out.select(*[F.col(f"`{c}`") for c in names])
+
+
+def left_lookups(
+    left: DataFrame,
+    lookups: list[Lookup],
+    broadcast_rows: int | None = None,
+    hot_share: int = DEFAULT_HOT_SHARE,
+    broadcast_bytes: int | None = None,
+) -> DataFrame:
+    """``left`` LEFT JOIN every table of ``lookups`` on its key, skew-safe.
+
+    Column names must be unique over all sides.  Output columns: all of
+    ``left``, then those of each table that was broadcast, then those of the
+    others (right keys included).
+    """
+    max_rows = DEFAULT_BROADCAST_ROWS if broadcast_rows is None else broadcast_rows
+    max_bytes = DEFAULT_BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes
+    large = []
+    for x in lookups:
+        rows, size = measured_size(x.right)
+        if rows <= max_rows and size <= max_bytes:
+            on = F.col(x.left_key) == F.col(x.right_key)
+            left = left.join(F.broadcast(x.right), on if x.extra is None else on & x.extra, "left")
+        else:
+            large.append(x)
+    return salted_lookups(left, large, hot_share) if large else left
+
+
 def left_lookup(
     left: DataFrame,
     right: DataFrame,
     left_key: str,
     right_key: str,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast_rows: int | None = None,
     hot_share: int = DEFAULT_HOT_SHARE,
     extra: Column | None = None,
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` ON left_key = right_key [AND extra], skew-safe.
-
-    ``extra`` is an additional join predicate written with column names that
-    are unique across both sides (a range condition, for example).  Output
-    columns: all of ``left`` then all of ``right`` (the right key included),
-    as in a DataFrame join on an expression.
-    """
-
-    def on(lf: DataFrame, rt: DataFrame) -> Column:
-        c = lf[left_key] == rt[right_key]
-        return c if extra is None else c & extra
-
-    rows, size = measured_size(right)
-    if rows <= broadcast_rows and size <= broadcast_bytes:
-        return left.join(F.broadcast(right), on(left, right), "left")
-
-    total = left.count()
-    threshold = max(1, total // hot_share)
-    hot = [
-        r[0]
-        for r in left.where(F.col(left_key).isNotNull())
-        .groupBy(left_key)
-        .count()
-        .where(F.col("count") > threshold)
-        .select(left_key)
-        .collect()
-    ]
-    if not hot:
-        return left.join(right, on(left, right), "left")
-    is_hot = F.col(left_key).isin(hot)
-    hot_left = left.where(is_hot)
-    cold_left = left.where(~is_hot | F.col(left_key).isNull())
-    hot_right = right.where(F.col(right_key).isin(hot))
-    rows, size = measured_size(hot_right)
-    matches = F.broadcast(hot_right) if rows <= DEFAULT_BROADCAST_ROWS and size <= DEFAULT_BROADCAST_BYTES else hot_right
-    hot_part = hot_left.join(matches, on(hot_left, hot_right), "left")
-    cold_part = cold_left.join(right, on(cold_left, right), "left")
-    return cold_part.unionByName(hot_part)
+    """``left`` LEFT JOIN ``right`` ON left_key = right_key [AND extra], skew-safe; see ``left_lookups``."""
+    return left_lookups(left, [Lookup(right, left_key, right_key, extra)], broadcast_rows, hot_share, broadcast_bytes)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
 from strata.functions.text import is_padded
-from strata.operators.lookup import left_lookup
+from strata.operators.lookup import Lookup, left_lookup, left_lookups
 from strata.operators.quality import distinct_values, padded_rows, repeated_keys, union_all, violation_count
 from strata.plans import gold
 from strata.plans.silver import SALES_COLUMNS, _sql_int, silver_table, with_silver_sql
@@ -155,8 +155,7 @@ def check_fact_orphans_of(fact: DataFrame, dim_customers: DataFrame, dim_product
     """
     c = dim_customers.withColumnRenamed("customer_key", "c_customer_key")
     p = dim_products.withColumnRenamed("product_key", "p_product_key")
-    joined = left_lookup(fact, c, "customer_key", "c_customer_key")
-    joined = left_lookup(joined, p, "product_key", "p_product_key")
+    joined = left_lookups(fact, [Lookup(c, "customer_key", "c_customer_key"), Lookup(p, "product_key", "p_product_key")])
     return joined.where(F.col("c_customer_key").isNull() | F.col("p_product_key").isNull()).select(
         *fact.columns, *c.columns, *p.columns
     )
@@ -199,8 +198,8 @@ def check_sales_orphans_of(sales: DataFrame, products: DataFrame, customers: Dat
     """
     known_products = products.select(F.col("prd_key").alias("_prd")).distinct().where(F.col("_prd").isNotNull())
     known_customers = customers.select(F.col("cst_id").alias("_cst")).distinct().where(F.col("_cst").isNotNull())
-    flagged = left_lookup(sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id"), known_products, "sls_prd_key", "_prd")
-    flagged = left_lookup(flagged, known_customers, "sls_cust_id", "_cst")
+    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id")
+    flagged = left_lookups(lines, [Lookup(known_products, "sls_prd_key", "_prd"), Lookup(known_customers, "sls_cust_id", "_cst")])
     out = flagged.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         F.col("_prd").isNull().alias("missing_product"),

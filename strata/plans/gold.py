@@ -9,9 +9,9 @@
 Surrogate keys are computed by ``with_dense_key`` (range partitions and a
 checkpoint), never by a single-partition window, and the dimensions are
 therefore materialised once: the fact and every report reuse the same
-numbering.  Lookups go through ``left_lookup``, which broadcasts a dimension
-only after counting it and splits hot keys of the fact, so the heavily
-skewed sales keys do not overload a task.
+numbering.  Lookups go through ``left_lookups``, which broadcasts a dimension
+only after measuring it and otherwise deals the rows of hot keys over many
+tasks, so the heavily skewed sales keys do not overload one.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from strata import DEFAULT_AS_OF
 from strata.functions.text import prefer_known
 from strata.operators.keys import with_dense_key
-from strata.operators.lookup import left_lookup
+from strata.operators.lookup import Lookup, left_lookup, left_lookups
 from strata.operators.ordering import asc
 from strata.plans import silver
 from strata.sources.extracts import read_extracts
@@ -52,8 +52,7 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
     """
     demo = demographics.select(F.col("cid").alias("_demo_cid"), "bdate", "gen")
     loc = locations.select(F.col("cid").alias("_loc_cid"), "cntry")
-    enriched = left_lookup(customers, demo, "cst_key", "_demo_cid")
-    enriched = left_lookup(enriched, loc, "cst_key", "_loc_cid")
+    enriched = left_lookups(customers, [Lookup(demo, "cst_key", "_demo_cid"), Lookup(loc, "cst_key", "_loc_cid")])
     rows = enriched.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -97,8 +96,9 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     """
     products = dim_products.select(F.col("product_number").alias("_prd_number"), "product_key")
     customers = dim_customers.select(F.col("customer_id").alias("_cst_id"), "customer_key")
-    facts = left_lookup(sales, products, "sls_prd_key", "_prd_number")
-    facts = left_lookup(facts, customers, "sls_cust_id", "_cst_id")
+    facts = left_lookups(
+        sales, [Lookup(products, "sls_prd_key", "_prd_number"), Lookup(customers, "sls_cust_id", "_cst_id")]
+    )
     return facts.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

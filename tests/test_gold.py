@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.keys import with_dense_key
-from strata.operators.lookup import left_lookup
+from strata.operators import lookup
+from strata.operators.lookup import Lookup, left_lookup, left_lookups
 from strata.operators.ordering import asc
 from strata.plans import gold
 from tests.conftest import data_dir
@@ -45,6 +46,45 @@ def test_left_lookup_hot_key_split_equals_plain_join(spark):
     assert sorted(map(tuple, by_bytes.collect()), key=repr) == want
 
 
+def test_several_large_lookups_equal_plain_joins(spark):
+    """Two salted lookups with different hot keys, an extra predicate, NULL keys and repeated rows."""
+    rows = [(1, f"n{i % 5}", i) for i in range(200)] + [(i, "hot", i) for i in range(150)] + [(None, None, 7)] * 90
+    left = spark.createDataFrame(rows, "k int, name string, v int")
+    a = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "e")], "ak int, a string")
+    b = spark.createDataFrame([("hot", 10), ("hot", 90), ("n1", 5), ("zz", 1)], "bk string, low int")
+    plain = left.join(a, left.k == a.ak, "left").join(b, (F.col("name") == F.col("bk")) & (F.col("v") >= F.col("low")), "left")
+    got = left_lookups(left, [Lookup(a, "k", "ak"), Lookup(b, "name", "bk", F.col("v") >= F.col("low"))], broadcast_rows=0, hot_share=4)
+    assert got.columns == plain.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_hot_keys_of_several_columns(spark):
+    df = spark.createDataFrame([(1, "x"), (1, "y"), (1, "x"), (2, None), (3, None), (4, None)], "a int, b string")
+    one, x = df.where("b = 'x'").select(F.xxhash64("a"), F.xxhash64("b")).first()
+    assert lookup.hot_keys(df, ["a", "b"], 4) == {"a": [one], "b": [x]}
+    assert lookup.hot_keys(df.limit(0), ["a", "b"], 4) == {"a": [], "b": []}
+
+
+def test_fact_reads_sales_twice_when_dimensions_are_large(spark, monkeypatch):
+    """Without broadcasts: one pass for the hot keys of both dimensions and one for the joins."""
+    from tests.test_plans import plan_of
+
+    s = gold.silver_from_raw(spark, data_dir("sf0.001"))
+    dims = gold.build_star(s)
+    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_ROWS", -1)
+    real, passes = lookup.hot_keys, []
+
+    def counted(df, columns, share):
+        passes.append(plan_of(df, "simple").count("crm_sales_details"))
+        return real(df, columns, share)
+
+    monkeypatch.setattr(lookup, "hot_keys", counted)
+    fact = gold.build_fact_sales(s["crm_sales_details"], dims.dim_products, dims.dim_customers)
+    assert passes == [1]
+    assert plan_of(fact, "simple").count("crm_sales_details") == 1
+    assert sorted(map(tuple, fact.collect()), key=repr) == sorted(map(tuple, dims.fact_sales.collect()), key=repr)
+
+
 def test_neighbour_over_partitions_matches_window(spark):
     """Range-partitioned lead/lag equals a plain window, with a key spanning many partitions."""
     from pyspark.sql import Window

@@ -99,7 +99,8 @@ def test_quarantine_and_partitioned_and_increment(spark, warehouse, folder):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_reconcile_counts(spark, folder):
     root = data_dir(folder)
-    assert_same_rows(loads.reconcile_layer_counts(spark, root), duck(root), loads.RECONCILE_LAYER_COUNTS_SQL)
+    con = duck_with_star(root, gold.star_from_raw(spark, root))
+    assert_same_rows(loads.reconcile_layer_counts(spark, root), con, loads.RECONCILE_LAYER_COUNTS_SQL)
 
 
 def test_discover_sources_sql(spark):
