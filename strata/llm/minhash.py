@@ -9,7 +9,8 @@ band share a bucket.
 In a bucket every document is first compared with one centre only, a star, which
 keeps the number of pairs in proportion to the documents.  That settles a bucket
 whose documents all hang together.  In the others, documents may still resemble
-each other but not the centre: these buckets are compared in full, in blocks.
+each other but not the centre: in these, the documents outside the largest group
+are compared with all others, in blocks.
 Every link is confirmed on the full sets.
 
 At the similarity of 0.85 two documents share no bucket in about one of 100
@@ -128,42 +129,49 @@ def _compare_with_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b"])
 
 
-def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
-    """How many values each two of the sets share."""
-    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+def shared_shingles(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many values each of some sets shares with each of others."""
+    sets = some + others
+    distinct, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-    own = np.zeros((len(sets), len(sets)), dtype=np.int64)
-    common = np.cumsum(times > 1) - 1
-    row, column = row[times[column] > 1], common[column[times[column] > 1]]
+    both = np.zeros(len(distinct), dtype=bool)
+    both[np.intersect1d(column[row < len(some)], column[row >= len(some)])] = True  # only these can be shared
+    kept = both[column]
+    row, column = row[kept], (np.cumsum(both) - 1)[column[kept]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+    shared = np.zeros((len(some), len(others)), dtype=np.int64)
+    for start in range(0, both.sum(), COLUMNS):
         a, b = np.searchsorted(column, [start, start + COLUMNS])
         holds = np.zeros((len(sets), COLUMNS), dtype=np.float32)
         holds[row[a:b], column[a:b] - start] = 1
-        own += (holds @ holds.T).astype(np.int64)
-    return own
+        shared += (holds[:len(some)] @ holds[len(some):].T).astype(np.int64)
+    return shared
 
 
-def _compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between rows of a block that no link has joined yet; the rows of a block follow each other."""
-    def linked(rows: list[tuple]) -> pa.RecordBatch:
-        nodes, roots, sets = (list(x) for x in zip(*rows))
-        size, nodes, roots = np.array(list(map(len, sets))), np.array(nodes), np.array(roots)
-        a, b = np.nonzero(np.triu(similar(shared_shingles(sets), size[:, None], size), 1) & (roots[:, None] != roots))
-        return pa.RecordBatch.from_arrays([pa.array(nodes[a]), pa.array(nodes[b])], ["a", "b"])
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the outliers of a block, which come first, and its other rows, unless they hang together already."""
+    def linked(some: list[tuple], others: list[tuple]) -> pa.RecordBatch:
+        nodes, roots, sets = zip(*some)
+        other_nodes, other_roots, other_sets = zip(*others)
+        size, other_size = (np.array(list(map(len, x))) for x in (sets, other_sets))
+        near = similar(shared_shingles(list(sets), list(other_sets)), size[:, None], other_size)
+        a, b = np.nonzero(near & (np.array(roots)[:, None] != np.array(other_roots)))
+        return pa.RecordBatch.from_arrays([pa.array(np.array(nodes)[a]), pa.array(np.array(other_nodes)[b])], ["a", "b"])
 
-    block, rows = None, []
+    block, outliers, others = None, [], []
     for batch in batches:
-        values, cuts = _sets(batch.column(3))
-        for i, (of, node, root) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(3)))):
-            if of != block and rows:
-                yield linked(rows)
-                rows = []
-            block = of
-            rows.append((node, root, values[cuts[i]:cuts[i + 1]].copy()))
-    if rows:
-        yield linked(rows)
+        values, cuts = _sets(batch.column(4))
+        for i, (of, place, node, root) in enumerate(zip(*(batch.column(c).to_pylist() for c in range(4)))):
+            if others and (of != block or len(others) == BLOCK):
+                if outliers:  # chance may deal a block none
+                    yield linked(outliers, others)
+                others = []
+            if of != block:
+                block, outliers = of, []
+            (others if place else outliers).append((node, root, values[cuts[i]:cuts[i + 1]].copy()))
+    if others and outliers:
+        yield linked(outliers, others)
 
 
 def near_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -188,20 +196,25 @@ def near_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     links = (rows.join(sets, "node").repartition("star").sortWithinPartitions("star", "place").select("star", "node", "hashes")
              .mapInArrow(_compare_with_centre, "a long, b long").checkpoint())
 
-    # What is left are buckets whose documents do not all hang together.
-    roots = component_roots(links)
-    rooted = members.where("n > 2").join(roots, "node", "left").select("key", "node", "n", F.coalesce("root", "node").alias("root"))
-    open_ = (rooted.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.max("n").alias("n"),
-                                       F.bit_xor(F.xxhash64("node")).alias("same"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("nodes"))
-             .where("least <> most").dropDuplicates(["n", "same", "nodes"]).select("key", F.ceil(F.col("n") / BLOCK).alias("blocks"), "n").checkpoint())
+    # What is left are buckets whose documents do not all hang together.  Those outside
+    # the largest part of a bucket are compared with all that share a bucket with that part.
+    rooted = (members.where("n > 2").select("key", "node").join(component_roots(links), "node", "left")
+              .select("key", "node", F.coalesce("root", "node").alias("root")))
+    parts = rooted.groupBy("key", "root").agg(F.count("*").alias("n"))
+    open_ = (parts.groupBy("key").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.count("*").alias("parts"))
+             .where("parts > 1").select("key", "main", "n").checkpoint())
     if open_.isEmpty():
         return links
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = (join_groups(rooted.drop("n"), open_, "key", "n").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("block"), "node", "root"))
-    more = (dealt.join(sets, "node").repartition("block").sortWithinPartitions("block").select("block", "node", "root", "hashes")
-            .mapInArrow(_compare_all, "a long, b long"))
+    around = join_groups(rooted, open_, "key", "n").select("main", "node", "root").distinct().checkpoint()
+    sizes = around.groupBy("main").agg(F.count("*").alias("n"), F.ceil(F.count_if(F.col("root") != F.col("main")) / BLOCK).alias("outliers"))
+    dealt = join_groups(around, sizes.withColumn("others", F.ceil(F.col("n") / (8 * BLOCK))).checkpoint(), "main", "n")
+    number = F.xxhash64("node")
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    some = dealt.where("root <> main").withColumn("i", F.pmod(number, F.col("outliers"))).withColumn("j", every("others")).withColumn("place", F.lit(0))
+    rest = dealt.withColumn("j", F.pmod(number, F.col("others"))).withColumn("i", every("outliers")).withColumn("place", F.lit(1))
+    blocks = some.unionByName(rest).select(F.xxhash64("main", "i", "j").alias("block"), "place", "node", "root")
+    more = (blocks.join(sets, "node").repartition("block").sortWithinPartitions("block", "place").select("block", "place", "node", "root", "hashes")
+            .mapInArrow(_compare_blocks, "a long, b long"))
     return links.union(more)
 
 
