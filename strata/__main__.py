@@ -17,9 +17,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import checks, gold, history, loads, profiles, reports, silver
+from strata.plans import baskets, checks, customers, deliveries, gold, history, loads, profiles, reports, silver
 
-MODULES = [silver, gold, reports, checks, profiles, history, loads]
+MODULES = [silver, gold, reports, baskets, customers, deliveries, checks, profiles, history, loads]
 
 
 def jobs() -> dict:

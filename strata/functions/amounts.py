@@ -17,13 +17,13 @@ def repaired_sales(sales: Column | str, quantity: Column | str, price: Column |
     """quantity * abs(price) when sales is NULL, <= 0 or differs from it.
 
     A comparison with a NULL product is not true, so a positive amount
-    survives when quantity or price is unknown.  The product is computed in
-    64 bits and is NULL when it does not fit an int.
+    survives when quantity or price is unknown.  The product is computed and
+    compared in 64 bits; a repaired amount that does not fit an int is NULL.
     """
     s, q, p = col_(sales), col_(quantity), col_(price)
-    product = (q.cast("bigint") * F.abs(p.cast("bigint"))).try_cast("int")
+    product = q.cast("bigint") * F.abs(p.cast("bigint"))
     needs_fix = s.isNull() | (s <= 0) | (s != product)
-    return F.when(needs_fix, product).otherwise(s)
+    return F.when(needs_fix, product.try_cast("int")).otherwise(s)
 
 
 def derived_price(sales: Column | str, quantity: Column | str, price: Column | str) -> Column:

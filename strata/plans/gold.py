@@ -174,6 +174,32 @@ def star_from_raw(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -
     return build_star(silver_from_raw(spark, root, as_of))
 
 
+#: Column types that the star schema is documented with; all other columns are short texts.
+INT_COLUMNS = ["customer_key", "customer_id", "product_key", "product_id", "cost", "sales_amount", "quantity", "price"]
+DATE_COLUMNS = ["birthdate", "create_date", "start_date", "order_date", "shipping_date", "due_date"]
+TEXT_BYTES = 50
+
+
+def check_gold_catalog_of(star: Star) -> DataFrame:
+    """How many values of each gold column do not fit its documented type, and the longest text in bytes.
+
+    A copy into a SQL warehouse rejects such values.  One pass over each relation.
+    """
+    def described(relation: str, df: DataFrame) -> DataFrame:
+        rows = []
+        for c in df.columns:
+            kind = "INT" if c in INT_COLUMNS else "DATE" if c in DATE_COLUMNS else f"VARCHAR({TEXT_BYTES})"
+            size = F.octet_length(F.col(c).cast("string"))
+            too_large = {"INT": F.col(c).isNotNull() & F.col(c).cast("bigint").try_cast("int").isNull(), "DATE": F.lit(False)}.get(kind, size > TEXT_BYTES)
+            longest = F.max(size) if kind.startswith("VARCHAR") else F.lit(None)
+            rows.append(F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("documented_type"), F.count(F.lit(1)).alias("rows"),
+                                 F.count_if(too_large).alias("misfits"), longest.cast("int").alias("max_bytes")))
+        return df.agg(F.array(*rows).alias("columns")).select(F.lit(relation).alias("relation"), F.explode("columns").alias("c")).select("relation", "c.*")
+
+    return (described("dim_customers", star.dim_customers).union(described("dim_products", star.dim_products))
+            .union(described("fact_sales", star.fact_sales)))
+
+
 # Jobs: each builds the star from the raw extracts under ``root``.
 def dim_customers(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Customer dimension built from the raw extracts under ``root``."""
@@ -193,6 +219,11 @@ def dim_products_history(spark: SparkSession, root: str, as_of: date = DEFAULT_A
     return build_dim_products_history(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
+def check_gold_catalog(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Values of the star schema that do not fit their documented types, from the raw extracts under ``root``."""
+    return check_gold_catalog_of(star_from_raw(spark, root, as_of))
+
+
 def fact_sales(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Sales fact with both surrogate keys, from the raw extracts under ``root``."""
     return star_from_raw(spark, root, as_of).fact_sales

@@ -16,6 +16,7 @@ from strata.operators.lookup import left_lookup
 from strata.operators.ordering import asc
 from strata.operators.validity import with_previous, with_validity_end
 from strata.plans import silver
+from strata.plans.gold import build_dim_products
 from strata.sources import catalog, store
 from strata.sources.extracts import read_extract
 
@@ -67,6 +68,28 @@ def fact_sales_as_of_version_of(sales: DataFrame, products: DataFrame) -> DataFr
     return matched.select("order_number", "product_number", "order_date", "sales_amount", "prd_id", "version_cost")
 
 
+def product_margins_of(sales: DataFrame, versions: DataFrame, dim_products: DataFrame) -> DataFrame:
+    """Sales, cost of sales and margin of each dimension product, at the cost valid when each line was ordered.
+
+    A line counts towards the margin if it has such a cost, an amount and a
+    quantity.  Products without sales have zeros.
+    """
+    costs = versions.select(F.col("prd_key").alias("_key"), F.col("prd_start_dt").alias("_start"), F.col("prd_end_dt").alias("_end"), "prd_cost")
+    lines = sales.select("sls_prd_key", "sls_order_dt", "sls_sales", "sls_quantity")
+    valid = (F.col("sls_order_dt") >= F.col("_start")) & (F.col("_end").isNull() | (F.col("sls_order_dt") <= F.col("_end")))
+    # Each line has one valid version at most, as the next one's start ends a version.
+    costed = F.col("_key").isNotNull() & F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    cost = F.col("sls_quantity").cast("bigint") * F.col("prd_cost")
+    sold = left_lookup(lines, costs, "sls_prd_key", "_key", extra=valid).groupBy(F.col("sls_prd_key").alias("_number")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").alias("total_sales"),
+        F.sum(F.when(costed, F.col("sls_sales"))).alias("costed_sales"), F.sum(F.when(costed, cost)).alias("cost_of_sales"))
+    rows = left_lookup(dim_products.select("product_key", "product_number", "product_name", "category"), sold, "product_number", "_number")
+    sums = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "total_sales", "costed_sales", "cost_of_sales")]
+    margin = F.col("costed_sales") - F.col("cost_of_sales")
+    return rows.select("product_key", "product_number", "product_name", "category", *sums).select(
+        "*", margin.alias("margin"), F.when(F.col("costed_sales") != 0, margin / F.col("costed_sales")).alias("margin_rate"))
+
+
 # --------------------------------------------------------------------------- customers
 
 SCD2_COLUMNS = ["cst_id", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr"]
@@ -124,6 +147,13 @@ def fact_sales_as_of_version(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def report_product_margins(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Profitability of each product at the costs of the time, from the raw extracts under ``root``."""
+    s = {name: silver.silver_table(spark, root, name, as_of) for name in ("crm_sales_details", "crm_prd_info", "erp_px_cat_g1v2")}
+    products = build_dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
+    return product_margins_of(s["crm_sales_details"], s["crm_prd_info"], products)
+
+
 def customer_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Every cleansed version of each customer with valid_from, valid_to and is_current, from the raw extracts under ``root``."""
     return customer_history_scd2_of(read_extract(spark, root, "crm_cust_info"))

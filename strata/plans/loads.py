@@ -3,9 +3,9 @@ and incremental and partitioned sales loads.
 
 Writes go through ``strata.sources.store`` (committed directories plus a load
 log) and tables are registered in Spark's catalog under the databases
-``bronze``, ``silver`` and ``gold``.  A load id derived from the load date and
-the input files makes every loader restartable: tables already committed
-under the id are kept, the rest are rewritten in full.
+``bronze``, ``silver`` and ``gold``.  A load id derived from the load date, the input
+files and the number of the run makes every loader restartable: tables already
+committed under the id are kept, the rest are rewritten in full.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
 from strata.functions.parse import compact_date, int_text
+from strata.operators.profile import column_profile
 from strata.operators.quality import union_all
 from strata.plans import checks, gold, silver
 from strata.session import warehouse_dir
@@ -102,14 +103,19 @@ def load_silver_tables(
     as_of: date = DEFAULT_AS_OF,
     load_id: str | None = None,
     tables: list[str] | None = None,
+    reuse_finished: bool = False,
+    state: str | None = None,
 ) -> DataFrame:
     """Cleanse, type, write and register the six silver tables; return row counts.
 
-    Restartable: tables already committed under ``load_id`` are reused, the
-    others rewritten in full.  ``tables`` limits the load to some tables.
+    Every run replaces all tables.  One that follows an unfinished run over the
+    same inputs and load date resumes it: tables already committed are kept, the
+    others rewritten in full.  ``tables`` limits the load to some tables;
+    ``reuse_finished`` keeps what a finished run over the same inputs wrote.
+    ``state`` says when inputs are the same; by default the files they read do.
     """
-    load_id = load_id or silver_load_id(raw, as_of)
     root = db_root(warehouse, SILVER)
+    load_id = load_id or store.run_id(spark, root, state or silver_load_id(raw, as_of), silver.SILVER_TABLES, reuse_finished)
     done = store.committed_tables(spark, root, load_id)
     wanted = tables or silver.SILVER_TABLES
     pending = [n for n in wanted if n not in done]
@@ -139,9 +145,29 @@ def load_silver_tables(
 
 
 def silver_load_id(raw: dict[str, DataFrame], as_of: date) -> str:
+    """The state of a silver load's inputs and its date."""
     return store.load_id_for("silver", as_of, inputs=[raw[n] for n in EXTRACTS])
 
 
+def load_silver_from_lines(
+    spark: SparkSession, listing: DataFrame, lines: DataFrame, warehouse: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Load silver straight from landed CSV text, whatever files and header variants hold it.
+
+    Returns rows, NULLs and distinct values of every silver column, read back
+    from the written tables.
+    """
+    state = store.load_id_for("landed text", as_of, inputs=[listing, lines])
+    load_silver_tables(spark, landing.extracts_of(listing, lines), warehouse, as_of, state=state)
+    profiles = []
+    for name, table in read_silver(spark).items():
+        columns = spark.createDataFrame([(c,) for c in table.columns], "column_name string")
+        found = column_profile(table, name).select("column_name", "rows", "nulls", "distinct_values")
+        counts = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c) for c in ("rows", "nulls", "distinct_values")]
+        profiles.append(columns.join(found, "column_name", "left").select(F.lit(name).alias("table_name"), "column_name", *counts))
+    return union_all(profiles)
+
+
 def read_silver(spark: SparkSession) -> dict[str, DataFrame]:
     """The registered silver tables, by name."""
     return {name: spark.table(f"{SILVER}.{name}") for name in silver.SILVER_TABLES}
@@ -379,9 +405,14 @@ def load_silver(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) ->
     return load_silver_tables(spark, read_extracts(spark, root), warehouse_dir(spark), as_of)
 
 
+def load_silver_from_csv(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Write and register the six silver tables from the landed CSV text under ``root``; a profile of each column."""
+    return load_silver_from_lines(spark, *landing_inputs(spark, root), warehouse_dir(spark), as_of)
+
+
 def load_gold(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Load silver from ``root`` (a no-op when already loaded), then publish gold."""
-    load_silver_tables(spark, read_extracts(spark, root), warehouse_dir(spark), as_of)
+    """Load silver from ``root`` unless that is done for these extracts, then publish gold."""
+    load_silver_tables(spark, read_extracts(spark, root), warehouse_dir(spark), as_of, reuse_finished=True)
     return load_gold_tables(spark, warehouse_dir(spark))
 
 
@@ -492,14 +523,14 @@ FROM landing_files WHERE suffix(path, '.csv') AND len(string_split(path, '/')) >
 """
 
 
-def load_bronze_from_folder(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Register the CSV extracts found under ``landing_root`` as bronze tables.
+def load_bronze_from_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Register the CSV extracts found under ``root`` as bronze tables.
 
     Files are listed with Spark (no content read), and only the first lines
     of each table's defining file are read for type inference.
     """
-    listing = landing.list_files(spark, landing_root)
+    listing = landing.list_files(spark, root)
     manifest = landing.discover_sources(listing)
     defining = manifest.groupBy("table_name").agg(F.min("path").alias("path")).join(manifest, ["table_name", "path"])
-    lines = landing.read_head_lines(spark, landing_root, defining.select("file_id", "path"))
-    return load_bronze_tables(spark, listing, lines, landing_root)
+    lines = landing.read_head_lines(spark, root, defining.select("file_id", "path"))
+    return load_bronze_tables(spark, listing, lines, root)

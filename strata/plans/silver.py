@@ -294,7 +294,7 @@ WITH typed AS (
          {_sql_int('sls_sales')} AS s, {_sql_int('sls_quantity')} AS q, {_sql_int('sls_price')} AS p
   FROM crm_sales_details
 ), fixed AS (
-  SELECT *, CASE WHEN s IS NULL OR s <= 0 OR s <> TRY_CAST(CAST(q AS BIGINT) * abs(CAST(p AS BIGINT)) AS INTEGER)
+  SELECT *, CASE WHEN s IS NULL OR s <= 0 OR s <> CAST(q AS BIGINT) * abs(CAST(p AS BIGINT))
                  THEN TRY_CAST(CAST(q AS BIGINT) * abs(CAST(p AS BIGINT)) AS INTEGER) ELSE s END AS s2
   FROM typed
 )

@@ -12,7 +12,8 @@ directory.  So:
 * a restarted load reads the log, skips every table already committed under
   the same load id and rewrites the others in full, into a new attempt
   directory (a partial attempt is never read and never reused);
-* rerunning a finished load changes nothing.
+* a load id names one run over its inputs (``run_id``), so a finished load that
+  is run again writes all its tables anew.
 
 Directories of earlier loads are kept; the log says which one is current.
 The load log is a small Parquet table with one row per committed table.
@@ -88,6 +89,24 @@ def committed_tables(spark: SparkSession, db_root: str, load_id: str) -> dict[st
     return {r.table_name: Committed(r.location, r.rows) for r in rows}
 
 
+def run_id(spark: SparkSession, db_root: str, state: str, tables: list[str], reuse_finished: bool = False) -> str:
+    """The id of this run over inputs in a given ``state``: that of an unfinished run of the same inputs, else a new one.
+
+    A run is finished once all its ``tables`` are committed.  With
+    ``reuse_finished`` the last finished run counts as this one.
+    """
+    log = read_log(spark, db_root)
+    if log is None:
+        return f"{state}-1"
+    runs = log.where(F.col("load_id").startswith(f"{state}-")).groupBy("load_id").agg(F.collect_set("table_name").alias("done")).collect()
+    if not runs:
+        return f"{state}-1"
+    last = max(runs, key=lambda r: int(r.load_id.rsplit("-", 1)[1]))
+    if reuse_finished or not set(tables) <= set(last.done):
+        return last.load_id
+    return f"{state}-{int(last.load_id.rsplit('-', 1)[1]) + 1}"
+
+
 def write_attempt(
     df: DataFrame, db_root: str, table: str, load_id: str, partition_by: list[str] | None = None
 ) -> Committed:
@@ -97,7 +116,8 @@ def write_attempt(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    return Committed(location, df.sparkSession.read.parquet(location).count())
+    written = read_written(df.sparkSession, location)  # a partitioned table without rows has no files
+    return Committed(location, 0 if written is None else written.count())
 
 
 def log_commit(spark: SparkSession, db_root: str, load_id: str, table: str, done: Committed) -> Committed:

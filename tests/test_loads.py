@@ -53,8 +53,8 @@ def test_restart_after_partial_silver_load(spark, warehouse):
     full = {n: silver.cleanse(n, raw[n]).count() for n in silver.SILVER_TABLES}
     assert counts == full
     assert spark.table("silver.crm_sales_details").count() == full["crm_sales_details"]
-    log = store.read_log(spark, loads.db_root(warehouse, "silver")).where(F.col("load_id") == load_id)
-    assert log.count() == 6
+    log = store.read_log(spark, loads.db_root(warehouse, "silver")).where(F.col("load_id").startswith(load_id))
+    assert log.count() == 6 and log.select("load_id").distinct().count() == 1
 
 
 def test_bronze_registration(spark, warehouse):
