@@ -191,6 +191,7 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     of more than ``BLOCK`` fingerprints is compared in pairs of blocks.
     """
     n, together = bit_moments(prints)
+    n = max(n, 1)  # an empty table costs nothing whatever the plan
     plans = []
     for m in range(2, distance + 2):
         parts = group_bits(n, together, m)
