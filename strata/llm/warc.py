@@ -114,7 +114,9 @@ class WarcReader(DataSourceReader):
         files = fs.get_file_info(pafs.FileSelector(path, recursive=True))
         return [InputPartition(f.path) for f in files if f.type == pafs.FileType.File and f.size and f.base_name[0] not in "._"]
 
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: InputPartition | None) -> Iterator[pa.RecordBatch]:
+        if partition is None or partition.value is None:  # a folder without records
+            return
         fs, _ = pafs.FileSystem.from_uri(self.folder)
         rows, size = [], 0
         with io.BufferedReader(fs.open_input_file(partition.value), 1 << 20) as file:
