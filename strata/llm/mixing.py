@@ -99,7 +99,7 @@ def mix(docs: DataFrame, copy: str | None = None, tokens: Column | None = None,
     plan = taken.groupBy("q.source", "passes").agg(F.max(F.when(F.expr("so_far - tokens / 2 <= rest"), F.col("place"))).alias("last"))
 
     own = "mix"
-    while any(c.startswith(own) for c in docs.columns):
+    while any(c.lower().startswith(own) for c in docs.columns):
         own += "_"
     plan = plan.select(F.struct("source", "passes", "last").alias(own))
     times = F.when(tokens > 0, F.col(f"{own}.passes") + F.coalesce((place <= F.col(f"{own}.last")).cast("int"), F.lit(0))).otherwise(1)
