@@ -20,7 +20,6 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.workers import keep
 from strata.session import checkpoint_dir
 
 #: White space of the Unicode standard; tokenizers never join what is on either side of its start.
@@ -36,8 +36,8 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: In longer runs of white space, what a tokenizer joins depends on the whole run.
 LONG_GAP = re.compile(r"\s\s\s")
-#: Marks after a word that are encoded apart from it.
-MARKS = ".,;:!?#$%&*"
+#: A full stop or comma that does not follow a word may be one token with what is before it.
+LOOSE_MARK = re.compile(r"[\W_][.,]")
 #: Stands in a shard's index for an id that is missing.
 NO_ID = -1 << 63
 #: Distinct pieces that a task remembers before it starts afresh.
@@ -45,22 +45,15 @@ REMEMBERED = 1_000_000
 
 
 def split_pieces(text: str, special: list[str]) -> list[str]:
-    """Cut a text before its words' white space, where no token of a byte-level tokenizer can span.
+    """Cut a text where no token of a byte-level tokenizer can span: before its words' white space.
 
-    ``special`` are the tokens that a tokenizer finds before it splits at white space.
+    Line breaks, full stops and commas after words are cut off too, so that a
+    word is the same piece wherever it stands.  ``special`` are the tokens that
+    a tokenizer finds before it splits at white space.
     """
-    if "\0" in text or text[-1:].isspace() or LONG_GAP.search(text) or any(s in text for s in special):
+    if "\0" in text or text[-1:].isspace() or LONG_GAP.search(text) or LOOSE_MARK.search(text) or any(s in text for s in special):
         return PIECE.findall(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-
-
-def split_marks(piece: str) -> tuple[str, str, str]:
-    """A piece as line break, word and the marks after it, each with tokens of its own."""
-    start = piece[:1] if piece[:1] == "\n" and not piece[1:2].isspace() else ""
-    word = piece[len(start):].rstrip(MARKS)
-    if not word[-1:].isalnum():
-        word = piece[len(start):]
-    return start, word, piece[len(start) + len(word):]
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").replace(".", "\0.").replace(",", "\0,").split("\0")
 
 
 class PieceEncoder:
@@ -68,8 +61,8 @@ class PieceEncoder:
 
     A piece is a word with the white space before it.  Byte-level tokenizers
     with the usual split pattern never merge over its start, nor between a
-    word's last letter and the marks behind it, so the ids of a text are those
-    of its pieces, in order.
+    word's last letter and a mark behind it, so the ids of a text are those of
+    its pieces, in order.
     """
 
     def __init__(self, path: str):
@@ -86,22 +79,18 @@ class PieceEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=self.type)
 
-    def _learn(self, pieces: set[str]) -> None:
-        parts = {p: split_marks(p) for p in pieces}
-        new = list(set().union(*parts.values()).difference(self.known))
-        # Most new parts are encoded together, on lines of their own: one long text is far cheaper than many short ones.
-        plain = [p for p in new if p and "\n" not in p and not p[:2].isspace() and not p.isspace()]
+    def _learn(self, new: set[str]) -> None:
+        # Most new pieces are encoded together, on lines of their own: one long text is far cheaper than many short ones.
+        plain = [p for p in new if p and "\n" not in p and not p[:2].isspace()]
         ids = self._ids("\n".join(plain))
         ends = np.flatnonzero(ids == self.newline[0]) if len(self.newline) == 1 else []
         if len(ends) == len(plain) - 1:
             data, width = ids.tobytes(), self.type.itemsize
             starts, ends = [0, *((ends + 1) * width).tolist()], [*(ends * width).tolist(), len(data)]
-            self.known.update(zip(plain, (data[a:b] for a, b in zip(starts, ends))))
+            self.known.update(zip(plain, map(data.__getitem__, map(slice, starts, ends))))
+            new = new.difference(plain)
         for p in new:
-            if p not in self.known:
-                self.known[p] = self._ids(p).tobytes()
-        for p, (start, word, marks) in parts.items():
-            self.known[p] = self.known[start] + self.known[word] + self.known[marks]
+            self.known[p] = self._ids(p).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [split_pieces(t, self.special) for t in texts]
@@ -114,12 +103,6 @@ class PieceEncoder:
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
-@lru_cache(maxsize=1)
-def encoder_of(tokenizer: str) -> PieceEncoder:
-    """The encoder of a Python worker, which the tasks that it runs one after the other share."""
-    return PieceEncoder(tokenizer)
-
-
 def _open(folder: str) -> tuple[pafs.FileSystem, str]:
     """The file system and path of a folder; Spark writes local ones as ``file:/path``."""
     return pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
@@ -139,7 +122,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
     fs.create_dir(path, recursive=True)
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = encoder_of(tokenizer)
+        encoder = keep(tokenizer, lambda: PieceEncoder(tokenizer))
         fs, path = _open(folder)
         shard = TaskContext.get().partitionId()
         name = f"{shard:05d}-{uuid.uuid4().hex[:12]}"
