@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.workers import release
 from strata.session import checkpoint_dir
 
 #: Words between the starts of two passages; a passage has twice as many.
@@ -29,7 +30,6 @@ MIN_REACH = 0.8
 #: Words in more than this share of passages say little; they count in the SVD only for items that have hardly any other.
 COMMON, FEW = 0.003, 5
 PUNCTUATION = b".,;:!?\"'()[]{}"
-MAX_TERMS = 1 << 16
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -92,6 +92,7 @@ def _passages(rows: pd.Series, weight: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _summed(coded: DataFrame, part) -> np.ndarray:
     """Sum over all documents what ``part`` makes of a batch of them: one array a task, added in a tree."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         total = 0
         for batch in batches:
             for i in range(0, len(batch), 256):
@@ -199,6 +200,7 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, min_overlap: float = MIN
     shared = spark.sparkContext.broadcast((vectors, wanted.T.astype(np.float32), reach, bench.items, answers))
 
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        release()
         vectors, wanted, reach, items, answers = shared.value
         lengths = np.linalg.norm(vectors, axis=1)
         for batch in batches:

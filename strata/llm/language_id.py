@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.context_tree import ContextTree, fit
+from strata.llm.workers import release
 
 UNDETERMINED = "und"
+#: Texts scored at once.
+ROWS = 500
 #: Labelled documents learned from, per language, and the most characters taken of each.
 SAMPLE_DOCS, SAMPLE_CHARS = 400, 50_000
 #: Characters learned from over all languages, which bounds the memory of the fit.
@@ -67,15 +70,17 @@ def identify(text: Column, model: ContextTree, spark: SparkSession) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def scored(texts: pd.Series) -> pd.DataFrame:
+        release()
         tree = shared.value
         lang = np.full(len(texts), UNDETERMINED, dtype=object)
         score = np.zeros(len(texts))
         rows = np.flatnonzero(texts.notna().to_numpy())
-        if tree.labels and len(rows):
-            bits = tree.code_lengths([texts.iloc[i] for i in rows])
+        for start in range(0, len(rows) if tree.labels else 0, ROWS):
+            part = rows[start:start + ROWS]
+            bits = tree.code_lengths([texts.iloc[i] for i in part])
             best = bits.argmin(axis=1)
-            lang[rows] = np.array(tree.labels, dtype=object)[best]
-            score[rows] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+            lang[part] = np.array(tree.labels, dtype=object)[best]
+            score[part] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
         return pd.DataFrame({"lang": lang, "score": score})
 
     return scored(F.when(text.rlike(r"\p{L}"), text).cast("binary"))
