@@ -22,25 +22,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Documents with a unique ``row_key``, as ids may be missing or repeated; the checkpoint fixes which row has which."""
+    """Documents as ``doc`` with a unique ``row_key``, as ids may be missing or repeated; the checkpoint fixes which row has which."""
     checkpoint_dir(docs.sparkSession)
-    return docs.withColumn("row_key", F.monotonically_increasing_id()).checkpoint()
+    return docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row_key")).checkpoint()
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id; rows without an id come last."""
     rows = with_row_key(docs)
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
-    groups = simhash.near_duplicates(rows.select(place.alias("doc_id"), "text"))
+    place = F.struct(F.col("doc.doc_id").isNull().alias("no_id"), "doc.doc_id", "row_key")
+    groups = simhash.near_duplicates(rows.select(place.alias("doc_id"), "doc.text"))
     copies = groups.where("doc_id.row_key <> component_id.row_key").select("doc_id.row_key")
-    return rows.join(copies, "row_key", "left_anti").drop("row_key")
+    return rows.join(copies, "row_key", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     rows = with_row_key(docs)
-    leaks = decontaminate.find_matches(rows.select(F.col("row_key").alias("doc_id"), "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
-    return rows.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
+    leaks = decontaminate.find_matches(rows.select(F.col("row_key").alias("doc_id"), "doc.text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return rows.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
