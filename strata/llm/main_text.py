@@ -18,8 +18,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.page_designs import designed_pages
+
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
+INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "del", "dfn", "em", "font", "i", "img", "input", "ins", "kbd", "label", "mark",
           "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements whose text is never shown as text of the page.
 HIDDEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "title", "textarea", "select", "button"}
@@ -52,6 +54,7 @@ LABELLED_PAGES = [
     """<body><div class="cookie banner"><p>This site uses cookies.</p></div><main main><h1>On tea</h1><p>Tea should steep for three minutes and no longer.</p></main>
     <div class="comments" id="comments"><div class="comment"><p>I like mine stronger than that, five minutes at least.</p></div><div class="comment"><p>Same.</p></div>
     </div><aside class="sidebar"><div class="ad">Kettles on sale</div></aside></body>""",
+    *designed_pages(),
 ]
 
 
@@ -65,13 +68,17 @@ class Block:
 
 
 class PageTree(HTMLParser):
-    """Block elements of a page, parents first, and its text as (block, text) in page order."""
+    """Block elements of a page, parents first, and its text as (block, text) in page order.
+
+    The first block is the page itself: html, body and text outside all other blocks.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block("root", frozenset(), frozenset(), -1, 0)]
         self.runs: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("root", 0)]  # elements and the block that each is or lies in
+        self.depth: Counter[str] = Counter()  # open elements by tag, so that none is looked for in vain
         self.hidden = self.links = 0
         self.feed(html)
         self.close()
@@ -85,7 +92,12 @@ class PageTree(HTMLParser):
             elif tag == "br":
                 self.handle_data(" ")
             return
-        if tag not in INLINE:
+        if tag in ("html", "body"):
+            self.blocks[0].label |= "main" in dict(attrs)
+            return
+        if self.hidden or tag in HIDDEN or tag in INLINE:  # what is hidden does not break the line it stands in
+            self.open.append((tag, self.open[-1][1]))
+        else:
             self._end({"p"}, {"td", "th", "button", "li", "table"})  # a block ends an open paragraph
             if tag in SIBLINGS:
                 self._end(SIBLINGS[tag], {"ul", "ol", "dl", "table", "select"})
@@ -95,8 +107,7 @@ class PageTree(HTMLParser):
             names = re.findall(r"[a-z]+", f"{given.get('class') or ''} {given.get('id') or ''}".lower())
             self.blocks.append(Block(tag, frozenset(names), self.blocks[parent].names, parent, label))
             self.open.append((tag, len(self.blocks) - 1))
-        else:
-            self.open.append((tag, self.open[-1][1]))
+        self.depth[tag] += 1
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -105,6 +116,8 @@ class PageTree(HTMLParser):
             self._cut(len(self.open) - 1)
 
     def _end(self, tags: set, within: set) -> None:
+        if not any(self.depth[t] for t in tags):
+            return None
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
                 return self._cut(i)
@@ -113,11 +126,14 @@ class PageTree(HTMLParser):
 
     def _cut(self, i: int) -> None:
         for tag, _ in self.open[i:]:
+            self.depth[tag] -= 1
             self.hidden -= tag in HIDDEN
             self.links -= tag == "a"
         del self.open[i:]
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.depth[tag]:
+            return None
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 return self._cut(i)
@@ -134,8 +150,10 @@ class PageTree(HTMLParser):
             self.blocks[at].linked += len(data.strip()) if self.links else 0
 
 
-def traits(b: Block) -> list[str]:
-    """What the model knows of a block by itself."""
+def traits(b: Block, page: int) -> list[str]:
+    """What the model knows of a block by itself; ``page`` is the length of the page's text."""
+    if b.parent < 0:  # text outside all blocks is content if there is hardly any other
+        return ["page text none" if not b.chars else "page text most" if 2 * b.chars > page else "page text few"]
     size = min(b.chars.bit_length() // 2, 4)
     links = "none" if not b.chars else "most" if 2 * b.linked > b.chars else "few"
     return [f"tag {b.tag}", f"text {size}", f"links {links}", *(f"name {n}" for n in b.names), *(f"in {n}" for n in b.outer)]
@@ -145,28 +163,33 @@ class ContentModel:
     """Log potentials of traits given the label, and probabilities of a child's label given its parent's."""
 
     def __init__(self, pages: list[str]):
-        seen, total, pairs = defaultdict(Counter), Counter(), Counter()
+        seen, total, pairs, whole = defaultdict(Counter), Counter(), Counter(), Counter()
         for page in pages:
             blocks = PageTree(page).blocks
-            for b in blocks[1:]:
+            whole[blocks[0].label] += 1
+            size = sum(b.chars for b in blocks)
+            for b in blocks:
                 total[b.label] += 1
-                pairs[blocks[b.parent].label, b.label] += 1
-                for t in traits(b):
+                if b.parent >= 0:
+                    pairs[blocks[b.parent].label, b.label] += 1
+                for t in traits(b, size):
                     seen[t][b.label] += 1
         self.own = {t: tuple(math.log((n[x] + 0.5) / (total[x] + 1)) for x in (0, 1)) for t, n in seen.items()}
+        self.page = [(whole[x] + 0.5) / (len(pages) + 1) for x in (0, 1)]
         self.child = [[(pairs[p, x] + 0.5) / (pairs[p, 0] + pairs[p, 1] + 1) for x in (0, 1)] for p in (0, 1)]
 
     def marginals(self, blocks: list[Block]) -> list[float]:
-        """Probability of each block to be content; the root is not."""
+        """Probability of each block to be content."""
         child, belief = self.child, []
+        size = sum(b.chars for b in blocks)
         for b in blocks:
             no = yes = 0.0
-            for t in traits(b):
+            for t in traits(b, size):
                 if t in self.own:
                     no, yes = no + self.own[t][0], yes + self.own[t][1]
             top = max(no, yes)
             belief.append([math.exp(no - top), math.exp(yes - top)])
-        belief[0] = [1.0, 0.0]
+        belief[0] = [b * p for b, p in zip(belief[0], self.page)]
         sent = [(1.0, 1.0)] * len(blocks)
         for i in range(len(blocks) - 1, 0, -1):  # upward: children come after their parents
             no, yes = belief[i]
@@ -177,7 +200,7 @@ class ContentModel:
             above[0], above[1] = above[0] * up[0], above[1] * up[1]
             if (scale := above[0] + above[1]) < 1e-100:
                 above[0], above[1] = above[0] / scale, above[1] / scale
-        out = [0.0] * len(blocks)
+        out = [belief[0][1] / (belief[0][0] + belief[0][1])] * len(blocks)
         for i in range(1, len(blocks)):  # downward: what the parent believes without this child
             p = out[blocks[i].parent]
             no, yes = (1 - p) / max(sent[i][0], 1e-300), p / max(sent[i][1], 1e-300)
