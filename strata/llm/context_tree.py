@@ -67,52 +67,90 @@ def _bits(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(total > 0, seen + escape * left / np.where(rest > 0, rest, 1), shorter)
 
 
-def fit(samples: dict[str, list[bytes]], order: int = 3, least: int = 8) -> ContextTree:
-    """Fit one model per class.
+def tally(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of ``texts`` and how often each occurs.
 
-    ``least`` is how often a context must occur, over all classes, to get a
-    node.  A class without samples, or no class at all, is allowed.
+    A gram is a number: the lowest byte is a symbol, the next ones are up to
+    ``order`` (6 at most) bytes before it, the nearest first.  Symbol 0 is the
+    end of a text; contexts do not reach over it.
     """
-    labels = sorted(samples)
     gap = b"\0" * order
-    streams = [np.frombuffer(gap + gap.join(samples[x]), dtype=np.uint8) for x in labels]
-    known = np.unique(np.concatenate([np.zeros(1, np.uint8), *streams]))
-    # Symbol 1 stands for every byte that no sample has.
+    stream = np.frombuffer(gap + gap.join([*texts, b""]), dtype=np.uint8)
+    found, times = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for lo in range(0, len(stream) - order, CHUNK):
+        part = stream[lo:lo + CHUNK + order].astype(np.int64)
+        grams, inside = part[order:].copy(), np.ones(len(part) - order, dtype=bool)
+        for back in range(1, order + 1):
+            before = part[order - back:len(part) - back]
+            inside &= before > 0
+            grams |= np.where(inside, before, 0) << (8 * back)
+        for into, values in zip((found, times), np.unique(grams, return_counts=True)):
+            into.append(values)
+    grams, at = np.unique(np.concatenate(found), return_inverse=True)
+    return grams, np.bincount(at, np.concatenate(times), len(grams)).astype(np.int64)
+
+
+def nearest(grams: np.ndarray, back: int) -> np.ndarray:
+    """The grams with only the ``back`` nearest bytes of their contexts."""
+    return grams & ((1 << (8 * (back + 1))) - 1)
+
+
+def within(grams: np.ndarray, contexts: np.ndarray, order: int) -> np.ndarray:
+    """The grams with their contexts shortened until they are among ``contexts``."""
+    for back in range(order, 0, -1):
+        grams = np.where(np.isin(grams >> 8, contexts), grams, nearest(grams, back - 1))
+    return grams
+
+
+def of_counts(labels: list[str], order: int, grams: np.ndarray, counts: np.ndarray, least: int) -> ContextTree:
+    """The tree of counted grams (see ``tally``); ``counts`` has a row for each of ``labels``.
+
+    ``least`` is how often a context must occur, over all classes, to get a node.
+    """
+    known = np.union1d(grams & 255, [0])
+    # Symbol 1 stands for every byte that no text has.
     symbols = np.ones(256, dtype=np.int32)
     symbols[known] = np.where(known > 0, np.arange(len(known)) + 1, 0)
     width = len(known) + 1
-    coded = [symbols[s] for s in streams]
-    nodes = [np.zeros(max(len(s) - order, 0), dtype=np.int64) for s in coded]
-    inside = [np.ones(len(n), dtype=bool) for n in nodes]
-
-    def counted(k: int, first: int, n: int) -> np.ndarray:
-        here = inside[k] & (coded[k][order:] > 0) if len(nodes[k]) else inside[k]
-        at = (nodes[k][here] - first) * width + coded[k][order:][here]
-        return np.bincount(at, minlength=n * width).reshape(n, width).astype(np.float64)
-
     uniform = np.full((1, width), 1 / (width - 1))
     uniform[:, 0] = 0
-    tables = [[_bits(counted(k, 0, 1), uniform)] for k in range(len(labels))]
-    steps, first, n = [], 0, 1  # the nodes of the last order, from `first` on
-    for back in range(1, order + 1):
-        keys = [nodes[k] * width + coded[k][order - back:len(coded[k]) - back] for k in range(len(labels))]
-        # Contexts do not reach over a separator into the text before.
-        inside = [i & (c[order - back:len(c) - back] > 0) if len(i) else i for i, c in zip(inside, coded)]
-        found, times = np.unique(np.concatenate([np.zeros(0, np.int64), *(x[i] for x, i in zip(keys, inside))]), return_counts=True)
-        found = found[times >= least]
-        step = np.repeat(np.arange(first + n, dtype=np.int32), width)  # no longer context: stay
-        step[found] = first + n + np.arange(len(found))
-        parents = found // width - first
-        first, n = first + n, len(found)
-        for k in range(len(labels)):
-            moved = step[keys[k]] if len(keys[k]) else keys[k]
-            inside[k] = inside[k] & (moved >= first)
-            nodes[k] = np.where(inside[k], moved, nodes[k])
-            tables[k].append(_bits(counted(k, first, n), tables[k][-1][parents]) if n else np.zeros((0, width)))
-        steps.append(step)
+    tables, steps = [[] for _ in labels], []
+    contexts, first, n = np.zeros(1, np.int64), 0, 1  # the nodes of the last order, from `first` on
+    for back in range(order + 1):
+        seen = nearest(grams, back)
+        inside = (seen >> (8 * back) > 0) if back else np.ones(len(seen), dtype=bool)
+        parents = np.zeros(1, np.int64)
+        if back:
+            found, at = np.unique(seen[inside] >> 8, return_inverse=True)
+            found = found[np.bincount(at, counts[:, inside].sum(axis=0), len(found)) >= least]
+            parents = np.searchsorted(contexts, found & ((1 << (8 * (back - 1))) - 1))
+            step = np.repeat(np.arange(first + n, dtype=np.int32), width)  # no longer context: stay
+            step[(first + parents) * width + symbols[found >> (8 * (back - 1))]] = first + n + np.arange(len(found))
+            steps.append(step)
+            contexts, first, n = found, first + n, len(found)
+        inside &= np.isin(seen >> 8, contexts) & (seen & 255 > 0)
+        at = np.searchsorted(contexts, seen[inside] >> 8) * width + symbols[seen[inside] & 255]
+        for k, table in enumerate(tables):
+            here = np.bincount(at, counts[k, inside], n * width).reshape(n, width)
+            table.append(_bits(here, table[-1][parents] if back else uniform))
     costs = np.zeros((len(labels), (first + n) * width), dtype=np.float32)
     for k, parts in enumerate(tables):
         p = np.concatenate(parts)
         p[:, 0] = 1
         costs[k] = -np.log2(np.maximum(p, 1e-12)).ravel()
     return ContextTree(labels, order, symbols, steps, costs)
+
+
+def fit(samples: dict[str, list[bytes]], order: int = 3, least: int = 8) -> ContextTree:
+    """Fit one model per class.
+
+    ``least`` is how often a context must occur, over all classes, to get a
+    node.  A class without samples, or no class at all, is allowed.
+    """
+    labels = sorted(samples)
+    tallies = [tally(samples[x], order) for x in labels]
+    grams = np.unique(np.concatenate([np.zeros(0, np.int64), *(g for g, _ in tallies)]))
+    counts = np.zeros((len(labels), len(grams)), dtype=np.int64)
+    for k, (g, times) in enumerate(tallies):
+        counts[k, np.searchsorted(grams, g)] = times
+    return of_counts(labels, order, grams, counts, least)
