@@ -8,7 +8,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import loads, silver, stable_keys
+from strata.operators.lookup import Lookup, left_lookups
+from strata.plans import checks, loads, silver, stable_keys
 from strata.sources import landing, store
 from strata.sources.extracts import read_extracts
 from tests.conftest import data_dir
@@ -112,3 +113,23 @@ def test_silver_from_landed_text(spark, scratch_dir, landed):
 def test_only_one_carriage_return_ends_a_line(spark):
     lines = spark.createDataFrame([(1, 1, "a,b\r"), (1, 2, "x,y\r\r")], "file_id bigint, line_no int, line string")
     assert [r.value for r in landing.csv_scan(lines).orderBy("ordinal").collect()] == ["x", "y\r"]
+
+
+def test_large_lookup_sorts_neither_side(spark):
+    left = spark.range(200).select((F.col("id") % 7).alias("k"), "id")
+    right = spark.range(5).select(F.col("id").alias("r"), (F.col("id") * 10).alias("v"))
+    found = left_lookups(left, [Lookup(right, "k", "r")], broadcast_rows=0)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted((r.id, r.v) for r in found.collect()) == [(i, i % 7 * 10 if i % 7 < 5 else None) for i in range(200)]
+
+
+def test_fact_orphans_with_and_without_gaps_in_the_keys(spark):
+    fact = spark.createDataFrame([("a", 1, 1), ("b", 2, 1), ("c", None, 2), ("d", 3, 9), ("e", 3, None), ("a", 2, 1)],
+                                 "order_number string, customer_key long, product_key long")
+    products = spark.createDataFrame([(1, "p"), (2, "q")], "product_key long, product_name string")
+    for customers, orphans in (([1, 2, 3], "cde"), ([1, 3, 3], "abcddee"), ([], "aabcde")):
+        dimension = spark.createDataFrame([(k, f"n{k}") for k in customers], "customer_key long, first_name string")
+        found = checks.check_fact_orphans_of(fact, dimension, products).collect()
+        assert sorted(r.order_number for r in found) == list(orphans)
+        assert all(r.first_name == (f"n{r.customer_key}" if r.customer_key in customers else None) for r in found)
