@@ -23,12 +23,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.workers import keep
+from strata.llm.workers import keep, trim
 from strata.session import checkpoint_dir
 
 #: White space of the Unicode standard; tokenizers never join what is on either side of its start.
@@ -40,8 +41,8 @@ LONG_GAP = re.compile(r"\s\s\s")
 LOOSE_MARK = re.compile(r"[\W_][.,]")
 #: Stands in a shard's index for an id that is missing.
 NO_ID = -1 << 63
-#: Distinct pieces that a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct pieces that a task remembers before it forgets all but those in use.
+REMEMBERED = 500_000
 
 
 def split_pieces(text: str, special: list[str]) -> list[str]:
@@ -97,8 +98,8 @@ class PieceEncoder:
         distinct = set().union(*split)
         if new := distinct.difference(self.known):
             if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = distinct
+                self.known = {p: self.known[p] for p in distinct.difference(new)}
+                trim()
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
@@ -121,7 +122,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
     fs, path = _open(folder)
     fs.create_dir(path, recursive=True)
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = keep(tokenizer, lambda: PieceEncoder(tokenizer))
         fs, path = _open(folder)
         shard = TaskContext.get().partitionId()
@@ -130,26 +131,29 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 0)
         sizes, keys, n_no_id = [], [], 0
         with fs.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in batches:
-                n_no_id += int(batch["no_id"].sum())
+                n_no_id += batch["no_id"].true_count
                 for i in range(0, len(batch), 128):
-                    rows = batch.iloc[i:i + 128]
-                    ids = [x + end for x in encoder.encode(rows["text"].tolist())]
+                    rows = batch.slice(i, 128)
+                    ids = [x + end for x in encoder.encode(rows["text"].to_pylist())]
                     out.write(b"".join(ids))
                     sizes.append(np.fromiter(map(len, ids), np.int64) // encoder.type.itemsize)
-                    keys.append(rows["doc_id"].to_numpy(np.int64))
+                    keys.append(rows["doc_id"].to_numpy().astype(np.int64))
+                    if i % 2560 == 0:
+                        trim()
         if keys:
             offsets, keys = np.cumsum([0, *np.concatenate(sizes)]), np.concatenate(keys)
             with fs.open_output_stream(f"{path}/{name}.idx") as out:
                 out.write(np.concatenate([offsets, keys]).astype("<i8").tobytes())
-            yield pd.DataFrame({"shard": [shard], "name": [name], "n_tokens": [offsets[-1]], "n_docs": [len(keys)],
-                                "n_no_id": [n_no_id], "width": [encoder.type.itemsize]})
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array([shard], pa.int32()), "name": [name], "n_tokens": [int(offsets[-1])], "n_docs": [len(keys)],
+                "n_no_id": [n_no_id], "width": pa.array([encoder.type.itemsize], pa.int32())})
 
     # Rows without an id are dealt out by their text, as there may be too many for one task.
     ordered = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
                .repartitionByRange("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).sortWithinPartitions("doc_id")
                .select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.col("doc_id").isNull().alias("no_id"), "text"))
     # The checkpoint makes this run once: what it returns are the files that count.
-    shards = ordered.mapInPandas(encoded, "shard int, name string, n_tokens long, n_docs long, n_no_id long, width int").checkpoint()
+    shards = ordered.mapInArrow(encoded, "shard int, name string, n_tokens long, n_docs long, n_no_id long, width int").checkpoint()
     before = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")  # one row a shard
     return shards.select("name", before.alias("base"), "n_tokens", "n_docs", "n_no_id", "width")
 

@@ -22,7 +22,12 @@ def keep(key: Any, make: Callable[[], Any]) -> Any:
 def release() -> None:
     """Give back memory that earlier tasks of this worker left behind."""
     _kept.clear()
+    trim()
+
+
+def trim() -> None:
+    """Give back memory that is free but still held for later use."""
     pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library only
-    if trim:
-        trim(0)
+    malloc_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library only
+    if malloc_trim:
+        malloc_trim(0)

@@ -195,6 +195,17 @@ def test_token_files(docs):
         start += r.n_tokens
 
 
+def test_full_piece_memory_forgets_only_what_is_not_in_use(monkeypatch):
+    encoder = token_files.PieceEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    monkeypatch.setattr(token_files, "REMEMBERED", 50)
+    encoder.encode([" ".join(f"old{i}" for i in range(100)) + " common words"])
+    learn, learned = encoder._learn, []
+    monkeypatch.setattr(encoder, "_learn", lambda new: (learned.append(set(new)), learn(new)))
+    text = "some common words"
+    assert np.frombuffer(encoder.encode([text])[0], encoder.type).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert learned == [{"some"}] and set(encoder.known) == {"some", " common", " words"}
+
+
 def test_token_files_keep_documents_without_an_id(spark):
     ids = [None] * 40 + [token_files.NO_ID, -1, 2**60 + 1, 2**60 + 1]
     rows = spark.createDataFrame([(x, f"text {i}") for i, x in enumerate(ids)], "doc_id long, text string").repartition(4)
