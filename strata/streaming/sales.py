@@ -4,11 +4,11 @@
 delivery, in order of receipt) and appends each *new* distinct line, cleansed,
 to a silver sink.  Every micro-batch
 
-1. keeps one row per distinct raw line in the batch with its earliest
-   receipt time (a map-side combined ``groupBy``),
-2. drops lines already in the sink with a ``left_anti`` join on a SHA-256
-   hash of the nine raw fields (NULL-aware), restricted to the order months
-   the batch touches (partition pruning), and
+1. deals its lines out by a 16-byte digest of the nine raw fields (NULL-aware)
+   and keeps one row per distinct line with its earliest receipt time,
+2. drops lines already in the sink with a ``left_anti`` join on the digest,
+   for which they are not moved again, restricted to the order months the
+   batch touches (partition pruning), and
 3. appends the rest, partitioned by order month.
 
 Step 2 is what remembers received lines across deliveries, however late a
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata import DEFAULT_AS_OF
+from strata.functions.parse import compact_date
 from strata.plans.silver import SALES_COLUMNS, _sql_compact_date, _sql_int, cleanse_sales
 from strata.sources.store import read_written
 
@@ -37,9 +38,9 @@ RAW_SALES_SCHEMA = ", ".join(f"{c} string" for c in SALES_COLUMNS) + ", dwh_sour
 INGESTED_COLUMNS = SALES_COLUMNS + ["first_received_ts"]
 
 
-def line_key(columns: list[str]) -> F.Column:
-    """SHA-256 of the raw fields; NULL and empty text hash differently."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+def line_digest(columns: list[str]) -> F.Column:
+    """MD5 of the raw fields in 16 bytes; NULL and empty text hash differently."""
+    return F.unhex(F.md5(F.to_json(F.struct(*columns))))
 
 
 def read_sales_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,6 +51,10 @@ def read_sales_stream(spark: SparkSession, source_dir: str, max_files_per_trigge
     return reader.parquet(source_dir)
 
 
+def order_month(day: F.Column | str) -> F.Column:
+    return F.date_format(day, "yyyy-MM")
+
+
 def of_same_months(sink: DataFrame, lines: DataFrame) -> DataFrame:
     """The rows of ``sink`` in the order months of ``lines``.
 
@@ -61,15 +66,27 @@ def of_same_months(sink: DataFrame, lines: DataFrame) -> DataFrame:
     return sink.where(wanted | F.col("order_month").isNull() if None in months else wanted)
 
 
+def distinct_lines(raw: DataFrame, as_of: date, digest: list[str] = ()) -> DataFrame:
+    """One cleansed row per distinct raw line with its first receipt time.
+
+    Lines are dealt out before they are compared: most come once, so comparing
+    them where they are read would hold whole files in memory and save nothing.
+    ``digest`` names a column made from the raw fields, by which the result is
+    then partitioned.
+    """
+    dealt = raw.repartition(*(digest or SALES_COLUMNS))
+    distinct = dealt.groupBy(*digest, *SALES_COLUMNS).agg(F.min("dwh_received_ts").alias("first_received_ts"))
+    return cleanse_sales(distinct, as_of, keep=["first_received_ts", *digest]).drop("dwh_create_date")
+
+
 def new_lines(batch: DataFrame, sink: DataFrame | None, as_of: date) -> DataFrame:
     """The batch's distinct raw lines not yet in ``sink``, cleansed, with first receipt time."""
-    distinct = batch.groupBy(*SALES_COLUMNS).agg(F.min("dwh_received_ts").alias("first_received_ts"))
-    keyed = distinct.withColumn("line_key", line_key(SALES_COLUMNS))
-    cleansed = cleanse_sales(keyed, as_of, keep=["first_received_ts", "line_key"]).drop("dwh_create_date")
-    cleansed = cleansed.withColumn("order_month", F.date_format("sls_order_dt", "yyyy-MM"))
+    digested = batch.withColumn("line_digest", line_digest(SALES_COLUMNS))
+    cleansed = distinct_lines(digested, as_of, ["line_digest"]).withColumn("order_month", order_month("sls_order_dt"))
     if sink is None:
         return cleansed
-    return cleansed.join(of_same_months(sink, cleansed).select("line_key"), "line_key", "left_anti")
+    months = batch.select(order_month(compact_date("sls_order_dt")).alias("order_month"))
+    return cleansed.join(of_same_months(sink, months).select("line_digest"), "line_digest", "left_anti")
 
 
 def start_sales_ingest(
@@ -119,7 +136,7 @@ def start_daily_totals(spark: SparkSession, sink_dir: str, totals_dir: str, chec
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         touched = of_same_months(spark.read.parquet(sink_dir), batch.where(F.col("order_month").isNotNull()))
-        totals = daily_totals_of(touched).withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
+        totals = daily_totals_of(touched).withColumn("order_month", order_month("order_date"))
         (
             totals.repartition("order_month")
             .write.mode("overwrite")

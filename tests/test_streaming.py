@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,3 +132,20 @@ def test_only_the_months_of_a_batch_are_read(spark):
     assert {r.line_key for r in seen.collect()} == {"a", "c"}
     plan = seen._jdf.queryExecution().executedPlan().toString()
     assert "2024-01" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+
+
+def test_lines_of_a_batch_are_moved_once_to_find_the_new_ones(spark):
+    base = tempfile.mkdtemp(prefix="once-") + "/lines"
+    # made-up order lines
+    line = ("SO1", "P1", "1", "20240105", "20240106", "20240107", "10", "1", "10", "a.csv", datetime(2024, 1, 5))
+    batch = spark.createDataFrame([line, line, ("SO2", *line[1:])], sales_stream.RAW_SALES_SCHEMA)
+    sales_stream.new_lines(batch.limit(1), None, date(2025, 1, 1)).write.partitionBy("order_month").parquet(base)
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = sales_stream.new_lines(batch, spark.read.parquet(base), date(2025, 1, 1))
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        assert [r.sls_ord_num for r in fresh.collect()] == ["SO2"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    assert plan.count("Exchange hashpartitioning") == 2  # the batch's lines and the digests of known ones
