@@ -11,7 +11,7 @@ from strata import DEFAULT_AS_OF
 from strata.plans.loads import quarantine_reason
 from strata.plans.silver import repair_sales, typed_sales
 from strata.sources.extracts import read_extract
-from strata.streaming.sales import new_lines
+from strata.streaming.sales import distinct_lines
 
 #: Sales columns that can only be lost, and those that can be repaired as well.
 READ_COLUMNS = ["sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt", "sls_quantity"]
@@ -46,7 +46,7 @@ def sales_restatement_of(raw: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFra
 
     A line counts at its first receipt, however often it is delivered.
     """
-    lines = new_lines(raw, None, as_of).where(F.col("sls_order_dt").isNotNull())
+    lines = distinct_lines(raw, as_of).where(F.col("sls_order_dt").isNotNull())
     ordered, received = F.col("sls_order_dt"), F.col("first_received_ts")
     later = (F.year(received) - F.year(ordered)) * 12 + F.month(received) - F.month(ordered)
     grown = lines.groupBy(F.trunc(ordered, "month").alias("order_month"), later.cast("int").alias("months_later")).agg(
