@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata import DEFAULT_AS_OF
 from strata.sources.extracts import read_extract
-from strata.streaming.sales import new_lines
+from strata.streaming.sales import distinct_lines
 
 #: The first month to forecast, how many months, and how many months before say what to expect.
 FIRST_MONTH, MONTHS, HISTORY = date(2024, 10, 1), 3, 12
@@ -23,7 +23,7 @@ def forecast_demand(raw: DataFrame, first_month: date = FIRST_MONTH, months: int
     ``first_month`` on are not looked at, and a line delivered twice counts once.
     """
     start = F.lit(first_month)
-    lines = new_lines(raw, None, DEFAULT_AS_OF).where((F.col("sls_order_dt") < start) & F.col("sls_quantity").isNotNull())
+    lines = distinct_lines(raw, DEFAULT_AS_OF).where((F.col("sls_order_dt") < start) & F.col("sls_quantity").isNotNull())
     ago = (F.year(start) - F.year("sls_order_dt")) * 12 + F.month(start) - F.month("sls_order_dt")
     weight = F.greatest(history + 1 - ago, F.lit(0))
     mean = F.sum(weight * F.col("sls_quantity").cast("bigint")) / (history * (history + 1) / 2)

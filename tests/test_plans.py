@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from strata.plans import checks, deliveries, gold, history, loads, profiles, reports, silver
+from strata.plans import checks, deliveries, demand, gold, history, loads, profiles, reports, silver
 from tests.conftest import data_dir
 
 
@@ -105,7 +105,7 @@ def test_detector_sees_single_partition_exchanges(spark, plans):
     assert single_partition_parents(plans["silver_quality_suite"])
 
 
-@pytest.mark.parametrize("job", [deliveries.sales_restatement, checks.check_redelivered_sales])
+@pytest.mark.parametrize("job", [deliveries.sales_restatement, checks.check_redelivered_sales, demand.forecast_product_demand])
 def test_lines_are_dealt_out_before_they_are_compared(spark, job):
     """The tasks that read the extract keep no table of its lines, which would grow with the files."""
     plan = plan_of(job(spark, data_dir("sf0.001")), "simple")
