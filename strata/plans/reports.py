@@ -233,14 +233,21 @@ def sales_by_product_line_of(star: Star) -> DataFrame:
 def running_sales_by_country_of(star: Star) -> DataFrame:
     """Monthly sales per country with the running total to date.
 
-    The window runs over the (country, month) aggregate, a few hundred rows
-    per country, not over fact rows.
+    Facts are summed up by customer and month before they get their country.
+    Each customer then has a row a month at most, so a plain join cannot skew
+    and the facts are not read again to look for frequent customers.  The window
+    runs over the (country, month) aggregate, a few hundred rows per country.
     """
+    per_customer = (
+        star.fact_sales.where(F.col("order_date").isNotNull())
+        .groupBy("customer_key", _month("order_date").alias("month"))
+        .agg(F.sum("sales_amount").alias("customer_sales"))
+    )
+    countries = star.dim_customers.select(F.col("customer_key").alias("_ck"), "country")
     monthly = (
-        _facts_with_customer(star, "country")
-        .where(F.col("order_date").isNotNull())
-        .groupBy("country", _month("order_date").alias("month"))
-        .agg(_sum_or_zero("sales_amount").alias("month_sales"))
+        per_customer.join(countries, F.col("customer_key") == F.col("_ck"), "left")
+        .groupBy("country", "month")
+        .agg(_sum_or_zero("customer_sales").alias("month_sales"))
     )
     w = Window.partitionBy("country").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return monthly.withColumn("running_sales", F.sum("month_sales").over(w).cast("bigint"))

@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from strata.operators import lookup
 from strata.plans import checks, deliveries, demand, gold, history, loads, profiles, reports, silver
 from tests.conftest import data_dir
 
@@ -110,3 +111,14 @@ def test_lines_are_dealt_out_before_they_are_compared(spark, job):
     """The tasks that read the extract keep no table of its lines, which would grow with the files."""
     plan = plan_of(job(spark, data_dir("sf0.001")), "simple")
     assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange hashpartitioning")[-1]
+
+
+@pytest.mark.parametrize("report", [reports.running_sales_by_country_of])
+def test_facts_are_not_read_again_for_frequent_customers(spark, monkeypatch, report):
+    star = gold.star_from_raw(spark, data_dir("sf0.001"))
+    want = sorted(map(str, report(star).collect()))
+    searched = []
+    monkeypatch.setattr(lookup, "DEFAULT_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(lookup, "hot_keys", lambda df, columns, share: searched.append(columns) or {c: [] for c in columns})
+    assert sorted(map(str, report(star).collect())) == want
+    assert not searched
