@@ -56,7 +56,9 @@ def sales_by_customer_of(star: Star) -> DataFrame:
         )
     )
     names = star.dim_customers.select(F.col("customer_key").alias("_ck"), "customer_id", "first_name", "last_name")
-    return left_lookup(per_key, names, "customer_key", "_ck").select(
+    # Both sides hold each customer key at most once, so a plain join cannot
+    # skew, and looking for frequent keys would add up the facts twice.
+    return per_key.join(names, F.col("customer_key") == F.col("_ck"), "left").select(
         "customer_key", "customer_id", "first_name", "last_name", "total_sales", "order_lines", "orders"
     )
 
