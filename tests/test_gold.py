@@ -65,6 +65,20 @@ def test_hot_keys_of_several_columns(spark):
     assert lookup.hot_keys(df.limit(0), ["a", "b"], 4) == {"a": [], "b": []}
 
 
+def test_hot_keys_are_counted_without_moving_the_keys(spark):
+    """However many keys there are, a task passes on one row; the frequent ones are still found."""
+    from tests.test_plans import plan_of
+
+    every_third = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    df = spark.range(0, 300_000, 1, 4).select(every_third.alias("k"))
+    seen, read = [], type(df).first
+    with pytest.MonkeyPatch.context() as m:
+        m.setattr(type(df), "first", lambda self: seen.append(plan_of(self, "simple")) or read(self))
+        found = lookup.hot_keys(df, ["k"], 64)
+    assert found == {"k": [spark.sql("SELECT xxhash64(-1L)").first()[0]]}
+    assert len(seen) == 1 and "hashpartitioning" not in seen[0]
+
+
 def test_fact_reads_sales_twice_when_dimensions_are_large(spark, monkeypatch):
     """Without broadcasts: one pass for the hot keys of both dimensions and one for the joins."""
     from tests.test_plans import plan_of
