@@ -195,6 +195,8 @@ def top_products_per_category_of(star: Star, k: int = 3) -> DataFrame:
 
 
 def _facts_with_customer(star: Star, *columns: str) -> DataFrame:
+    if star.described is not None:
+        return star.described
     dims = star.dim_customers.select(F.col("customer_key").alias("_ck"), *columns)
     return left_lookup(star.fact_sales, dims, "customer_key", "_ck")
 

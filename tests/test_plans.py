@@ -113,7 +113,9 @@ def test_lines_are_dealt_out_before_they_are_compared(spark, job):
     assert "Aggregate" in plan and "Aggregate" not in plan.split("Exchange hashpartitioning")[-1]
 
 
-@pytest.mark.parametrize("report", [reports.sales_by_customer_of, reports.running_sales_by_country_of])
+@pytest.mark.parametrize("report", [
+    reports.sales_by_customer_of, reports.running_sales_by_country_of, reports.sales_by_country_of,
+])
 def test_facts_are_not_read_again_for_frequent_customers(spark, monkeypatch, report):
     star = gold.star_from_raw(spark, data_dir("sf0.001"))
     want = sorted(map(str, report(star).collect()))
