@@ -114,7 +114,7 @@ def test_lines_are_dealt_out_before_they_are_compared(spark, job):
 
 
 @pytest.mark.parametrize("report", [
-    reports.sales_by_customer_of, reports.running_sales_by_country_of, reports.sales_by_country_of,
+    reports.sales_by_customer_of, reports.running_sales_by_country_of, reports.sales_by_country_of, reports.yoy_sales_growth_of,
 ])
 def test_facts_are_not_read_again_for_frequent_customers(spark, monkeypatch, report):
     star = gold.star_from_raw(spark, data_dir("sf0.001"))
