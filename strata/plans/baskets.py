@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.lookup import Lookup, left_lookup, left_lookups
+from strata.operators.lookup import Lookup, left_lookups
 from strata.session import checkpoint_dir
 from strata.sources.extracts import read_extract
 
@@ -13,19 +13,33 @@ from strata.sources.extracts import read_extract
 BASKET_BLOCK = 500
 
 
-def product_pairs(orders: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
-    """Every two products of one order, ``product_a`` before ``product_b``, from distinct (``order_id``, ``product``) rows.
+def baskets_of(lines: DataFrame) -> DataFrame:
+    """The distinct ``products`` of each order, one row per order, from rows of ``order_id`` and ``product``."""
+    return lines.groupBy("order_id").agg(F.collect_set("product").alias("products"))
+
+
+def basket_pairs(baskets: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
+    """Every two products of one order, ``product_a`` before ``product_b``.
 
-    The products of a large order are split into blocks, and each pair of
-    blocks is joined by itself.
+    Pairs are formed within the row of their order, so no order is joined with
+    itself.  The products of a large order are split into blocks, and each pair
+    of blocks is dealt out by itself.
     """
-    large = orders.groupBy(F.col("order_id").alias("_large")).count().where(F.col("count") > block)
-    blocks = left_lookup(orders, large.select("_large", F.ceil(F.col("count") / block).alias("_blocks")), "order_id", "_large")
-    count = F.coalesce("_blocks", F.lit(1).cast("bigint"))
-    own, every = F.pmod(F.xxhash64("product"), count), F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
-    first = blocks.select("order_id", F.col("product").alias("product_a"), own.alias("_i"), every.alias("_j"))
-    second = blocks.select("order_id", F.col("product").alias("product_b"), own.alias("_j"), every.alias("_i"))
-    return first.join(second, ["order_id", "_i", "_j"]).where("product_a < product_b").select("product_a", "product_b")
+    known = baskets.where("order_id IS NOT NULL")
+    whole = known.where(F.size("products") <= block).select(F.col("products").alias("_first"), F.col("products").alias("_second"))
+    blocks = F.sequence(F.lit(0), F.floor((F.size("products") - 1) / block).cast("int"))
+    large = (known.where(F.size("products") > block)
+             .withColumn("_i", F.explode(blocks)).withColumn("_j", F.explode(blocks))
+             .select("order_id", "_i", "_j", *[F.slice("products", F.col(i) * block + 1, F.lit(block)).alias(name)
+                                               for i, name in (("_i", "_first"), ("_j", "_second"))])
+             .repartition("order_id", "_i", "_j").select("_first", "_second"))
+    one = whole.union(large).select(F.explode("_first").alias("product_a"), "_second")
+    return one.select("product_a", F.explode("_second").alias("product_b")).where("product_a < product_b")
+
+
+def product_pairs(orders: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
+    """Every two products of one order, from rows of ``order_id`` and ``product``; see ``basket_pairs``."""
+    return basket_pairs(baskets_of(orders), block)
 
 
 def products_bought_together_of(sales: DataFrame) -> DataFrame:
@@ -34,10 +48,10 @@ def products_bought_together_of(sales: DataFrame) -> DataFrame:
     Orders and products are compared as delivered; repeated lines count once.
     """
     checkpoint_dir(sales.sparkSession)
-    orders = sales.select(F.col("sls_ord_num").alias("order_id"), F.col("sls_prd_key").alias("product")).distinct().checkpoint()
-    n_orders = orders.select("order_id").distinct().count()
-    sold = orders.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
-    together = product_pairs(orders).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    baskets = baskets_of(sales.select(F.col("sls_ord_num").alias("order_id"), F.col("sls_prd_key").alias("product"))).checkpoint()
+    n_orders = baskets.count()
+    sold = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    together = basket_pairs(baskets).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
     a = sold.select(F.col("product").alias("_a"), F.col("n").alias("orders_a"))
     b = sold.select(F.col("product").alias("_b"), F.col("n").alias("orders_b"))
     counted = left_lookups(together, [Lookup(a, "product_a", "_a"), Lookup(b, "product_b", "_b")])

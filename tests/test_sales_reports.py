@@ -29,6 +29,13 @@ def test_pairs_of_a_large_order_are_dealt_over_blocks(spark):
     assert rows(baskets.product_pairs(orders, block=7)) == want
 
 
+def test_pairs_are_formed_without_joining_orders(spark):
+    orders = spark.createDataFrame([("a", "x"), ("a", "y"), ("a", "y"), (None, "x"), (None, "y")], "order_id string, product string")
+    pairs = baskets.product_pairs(orders)
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert rows(pairs) == [("x", "y")]
+
+
 def raw_line(order="S1", customer="10", ordered="20240115", sales="6", quantity="2", price="3", received=datetime(2024, 1, 16), file="f1", shipped="20240117"):
     return (order, "P1", customer, ordered, shipped, "20240120", sales, quantity, price, file, received)
 
