@@ -4,12 +4,14 @@
 delivery, in order of receipt) and appends each *new* distinct line, cleansed,
 to a silver sink.  Every micro-batch
 
-1. deals its lines out by a 16-byte digest of the nine raw fields (NULL-aware)
-   and keeps one row per distinct line with its earliest receipt time,
-2. drops lines already in the sink with a ``left_anti`` join on the digest,
-   for which they are not moved again, restricted to the order months the
-   batch touches (partition pruning), and
-3. appends the rest, partitioned by order month.
+1. deals its lines out by order month, together with the 16-byte digests
+   (NULL-aware, of the nine raw fields) of the lines that the sink holds for
+   these months (partition pruning),
+2. keeps one row per digest with its earliest receipt time, unless the sink
+   has it, and
+3. appends the rest where it is, partitioned by order month.
+
+So each line is moved once.
 
 Step 2 is what remembers received lines across deliveries, however late a
 repeat comes; it also makes a replayed batch (after a restart) append
@@ -36,6 +38,8 @@ from strata.sources.store import read_written
 
 RAW_SALES_SCHEMA = ", ".join(f"{c} string" for c in SALES_COLUMNS) + ", dwh_source_file string, dwh_received_ts timestamp_ntz"
 INGESTED_COLUMNS = SALES_COLUMNS + ["first_received_ts"]
+#: Lines of one order month that a task takes from a batch; larger months are dealt over several tasks and files.
+MONTH_SHARE = 250_000
 
 
 def line_digest(columns: list[str]) -> F.Column:
@@ -61,32 +65,47 @@ def of_same_months(sink: DataFrame, lines: DataFrame) -> DataFrame:
     The months, bounded by the calendar, are collected and compared as
     literals, so that only their partitions are read.
     """
-    months = [r[0] for r in lines.select("order_month").distinct().collect()]
+    return of_months(sink, [r[0] for r in lines.select("order_month").distinct().collect()])
+
+
+def of_months(sink: DataFrame, months: list[str | None]) -> DataFrame:
+    """The rows of ``sink`` in the given order months."""
     wanted = F.col("order_month").isin([m for m in months if m is not None])
     return sink.where(wanted | F.col("order_month").isNull() if None in months else wanted)
 
 
-def distinct_lines(raw: DataFrame, as_of: date, digest: list[str] = ()) -> DataFrame:
+def distinct_lines(raw: DataFrame, as_of: date) -> DataFrame:
     """One cleansed row per distinct raw line with its first receipt time.
 
     Lines are dealt out before they are compared: most come once, so comparing
     them where they are read would hold whole files in memory and save nothing.
-    ``digest`` names a column made from the raw fields, by which the result is
-    then partitioned.
     """
-    dealt = raw.repartition(*(digest or SALES_COLUMNS))
-    distinct = dealt.groupBy(*digest, *SALES_COLUMNS).agg(F.min("dwh_received_ts").alias("first_received_ts"))
-    return cleanse_sales(distinct, as_of, keep=["first_received_ts", *digest]).drop("dwh_create_date")
+    distinct = raw.repartition(*SALES_COLUMNS).groupBy(*SALES_COLUMNS).agg(F.min("dwh_received_ts").alias("first_received_ts"))
+    return cleanse_sales(distinct, as_of, keep=["first_received_ts"]).drop("dwh_create_date")
 
 
-def new_lines(batch: DataFrame, sink: DataFrame | None, as_of: date) -> DataFrame:
-    """The batch's distinct raw lines not yet in ``sink``, cleansed, with first receipt time."""
-    digested = batch.withColumn("line_digest", line_digest(SALES_COLUMNS))
-    cleansed = distinct_lines(digested, as_of, ["line_digest"]).withColumn("order_month", order_month("sls_order_dt"))
-    if sink is None:
-        return cleansed
-    months = batch.select(order_month(compact_date("sls_order_dt")).alias("order_month"))
-    return cleansed.join(of_same_months(sink, months).select("line_digest"), "line_digest", "left_anti")
+def new_lines(batch: DataFrame, sink: DataFrame | None, as_of: date, share: int = MONTH_SHARE) -> DataFrame:
+    """The batch's distinct raw lines not yet in ``sink``, cleansed, with first receipt time.
+
+    The lines of a month end up in one task, or in several if there are more
+    than ``share``, so they can be written by month without being moved again.
+    """
+    lines = batch.select(
+        line_digest(SALES_COLUMNS).alias("line_digest"), order_month(compact_date("sls_order_dt")).alias("order_month"),
+        F.lit(False).alias("known"), F.col("dwh_received_ts").alias("received_ts"), F.struct(*SALES_COLUMNS).alias("line"))
+    months = {r.order_month: r["count"] for r in lines.groupBy("order_month").count().collect()}
+    if sink is not None:
+        held = of_months(sink, list(months)).select("line_digest", "order_month", F.lit(True).alias("known"))
+        lines = lines.unionByName(held, allowMissingColumns=True)
+    tasks = F.lit(1)
+    for month, count in months.items():
+        if count > share:
+            tasks = F.when(F.col("order_month").eqNullSafe(F.lit(month)), -(-count // share)).otherwise(tasks)
+    dealt = lines.withColumn("_task", F.xxhash64("order_month", F.pmod(F.xxhash64("line_digest"), tasks))).repartition("_task")
+    distinct = dealt.groupBy("_task", "order_month", "line_digest").agg(
+        F.max("known").alias("known"), F.min("received_ts").alias("first_received_ts"), F.first("line", ignorenulls=True).alias("line"))
+    fresh = distinct.where("NOT known").select("line.*", "first_received_ts", "line_digest", "order_month")
+    return cleanse_sales(fresh, as_of, keep=["first_received_ts", "line_digest", "order_month"]).drop("dwh_create_date")
 
 
 def start_sales_ingest(
@@ -97,9 +116,7 @@ def start_sales_ingest(
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         fresh = new_lines(batch, read_written(spark, sink_dir), as_of)
-        # Each batch adds few files per month; adaptive execution gives large months more writers.
-        clustered = fresh.hint("rebalance", F.col("order_month"))
-        clustered.write.mode("append").partitionBy("order_month").parquet(sink_dir)
+        fresh.write.mode("append").partitionBy("order_month").parquet(sink_dir)
 
     writer = source.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -148,4 +148,25 @@ def test_lines_of_a_batch_are_moved_once_to_find_the_new_ones(spark):
         assert [r.sls_ord_num for r in fresh.collect()] == ["SO2"]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
-    assert plan.count("Exchange hashpartitioning") == 2  # the batch's lines and the digests of known ones
+    assert plan.count("Exchange hashpartitioning") == 1  # the batch's lines with the digests of known ones
+
+
+def test_lines_are_dealt_out_by_the_month_they_are_written_to(spark):
+    # made-up order lines, one of them without a readable date
+    rows = [(f"SO{i}", "P1", "1", day, None, None, "10", "1", "10", "a.csv", datetime(2024, 3, i % 9 + 1))
+            for day in ("20240105", "20240205", "n/a") for i in range(40)]
+    batch = spark.createDataFrame(rows + rows[:20], sales_stream.RAW_SALES_SCHEMA)
+
+    def tasks_by_month(share):
+        fresh = sales_stream.new_lines(batch, None, date(2025, 1, 1), share)
+        assert fresh.count() == 120
+        placed = fresh.select("order_month", F.spark_partition_id().alias("task")).distinct().groupBy("order_month").count()
+        return {r.order_month: r["count"] for r in placed.collect()}
+
+    usual = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert tasks_by_month(1000) == {"2024-01": 1, "2024-02": 1, None: 1}
+        assert max(tasks_by_month(5).values()) > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", usual)
